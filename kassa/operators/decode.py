@@ -15,13 +15,14 @@ JSON mapper is:
   number, a fractional quantity truncates toward zero, a numeric id becomes
   its decimal text, white space around the JSON is allowed.
 
-All of it runs as built-in expressions on Spark's variant type: the value is
-parsed once per message, and nothing leaves the JVM.
+All of it runs as built-in SQL expressions on Spark's variant type: the value
+is parsed once per message, and nothing leaves the JVM. The expressions are
+written as SQL text so that building the plan costs a few calls, not thousands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa import schema as S
@@ -35,16 +36,42 @@ DECIMAL_READING = "decimal"
 MILLIS_READING = "milliseconds"
 
 
-def _field_type(fv: Column) -> Column:
-    return F.schema_of_variant(fv)
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _is_nested(ftype: Column) -> Column:
-    return ftype.startswith("OBJECT") | ftype.startswith("ARRAY")
+def _is_null(f: str) -> str:
+    return f"(`_f_{f}` IS NULL OR `_t_{f}` = 'VOID')"
 
 
-def _is_null(fv: Column, ftype: Column) -> Column:
-    return fv.isNull() | (ftype == "VOID")
+def _is_nested(f: str) -> str:
+    return f"(startswith(`_t_{f}`, 'OBJECT') OR startswith(`_t_{f}`, 'ARRAY'))"
+
+
+def _string(f: str) -> str:
+    return f"try_variant_get(`_f_{f}`, '$', 'string')"
+
+
+def _number(f: str) -> str:
+    return (f"CASE WHEN {_is_null(f)} THEN CAST(0 AS DOUBLE) "
+            f"WHEN `_t_{f}` = 'STRING' THEN try_cast({_string(f)} AS DOUBLE) "
+            f"WHEN `_t_{f}` = 'BOOLEAN' THEN CAST(NULL AS DOUBLE) "
+            f"ELSE try_variant_get(`_f_{f}`, '$', 'double') END")
+
+
+def _wire_time_ok(c: str) -> str:
+    return (f"(rlike({c}, {_lit(timefmt.WIRE_PATTERN)}) AND "
+            f"try_to_timestamp({c}, {_lit(timefmt.WIRE_FORMAT)}) IS NOT NULL)")
+
+
+def _time(c: str, date_reading: str) -> str:
+    if date_reading == DECIMAL_READING:
+        parsed = f"to_timestamp_ntz({c}, {_lit(timefmt.WIRE_FORMAT)})"
+    else:
+        whole = f"to_timestamp_ntz(substring_index({c}, '.', 1), {_lit(timefmt.SECONDS_FORMAT)})"
+        millis = f"CAST(substring_index({c}, '.', -1) AS BIGINT)"
+        parsed = f"timestampadd(MILLISECOND, {millis}, {whole})"
+    return f"CASE WHEN {_wire_time_ok(c)} THEN {parsed} END"
 
 
 def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING) -> DataFrame:
@@ -53,105 +80,63 @@ def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING) ->
     The result keeps the message columns ``key``, ``partition``, ``offset`` and
     ``timestamp``, adds ``value_text``, the eleven transaction columns (null on
     rejected messages), ``reject_reason`` (null when accepted) and
-    ``is_literal_null``. Nothing is filtered; :func:`decode_transactions` and
-    :func:`decode_rejects` split the rows.
+    ``is_literal_null``. Nothing is filtered; :func:`accepted` and
+    :func:`rejected` split the rows.
     """
     if date_reading not in (DECIMAL_READING, MILLIS_READING):
         raise ValueError(f"unknown date reading {date_reading!r}")
-    base = messages.select(
+    fields = S.PAYLOAD_FIELDS
+    base = messages.selectExpr(
         "key", "partition", "offset", "timestamp",
-        F.col("value").cast("string").alias(VALUE_TEXT),
-        F.col("value").isNull().alias("_value_null"),
-        F.when(F.col("value").isNull(), F.lit(True))
-         .otherwise(F.is_valid_utf8(F.col("value").cast("string"))).alias("_utf8"),
-    )
-    parsed = base.withColumn("_v", F.try_parse_json(F.col(VALUE_TEXT)))
-    parsed = parsed.withColumn("_obj", F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
-
-    fv = {f: F.col("_obj").getItem(f) for f in S.PAYLOAD_FIELDS}
-    typed = parsed.select(
-        "*", *[_field_type(fv[f]).alias(f"_t_{f}") for f in S.PAYLOAD_FIELDS])
-    ft = {f: F.col(f"_t_{f}") for f in S.PAYLOAD_FIELDS}
-    fv = {f: F.col("_obj").getItem(f) for f in S.PAYLOAD_FIELDS}
-
-    def string_value(f: str) -> Column:
-        return F.try_variant_get(fv[f], "$", "string")
-
-    def number_text(f: str) -> Column:
-        return F.when(ft[f] == "STRING", string_value(f))
-
-    def number_value(f: str) -> Column:
-        as_text = number_text(f).try_cast("double")
-        as_number = F.try_variant_get(fv[f], "$", "double")
-        return (F.when(_is_null(fv[f], ft[f]), F.lit(0.0))
-                 .when(ft[f] == "STRING", as_text)
-                 .when(ft[f] == "BOOLEAN", F.lit(None).cast("double"))
-                 .otherwise(as_number))
-
-    columns = {}
-    for f in S.STRING_FIELDS:
-        columns[f] = string_value(f)
-    for f in S.DOUBLE_FIELDS:
-        columns[f] = number_value(f)
-    quantity = number_value("productQuantity")
-    columns["productQuantity"] = quantity.try_cast("int")
-    date_text = string_value("transactionDate")
-    columns["_date_text"] = date_text
-    decoded = typed.select("*", *[c.alias(f"_d_{f}") for f, c in columns.items()])
-    d = {f: F.col(f"_d_{f}") for f in columns}
-
-    allowed = F.array(*[F.lit(f) for f in S.PAYLOAD_FIELDS])
-    unknown = F.array_except(F.map_keys(F.col("_obj")), allowed)
-
-    checks: list[tuple[Column, Column]] = [
-        (F.col("_value_null"), F.lit("null_value")),
-        (~F.col("_utf8"), F.lit("invalid_utf8")),
-        (F.trim(F.col(VALUE_TEXT)) == "", F.lit("empty_value")),
-        (F.col("_v").isNull(), F.lit("malformed_json")),
-        (F.is_variant_null(F.col("_v")), F.lit(None).cast("string")),
-        (F.col("_obj").isNull(), F.lit("not_an_object")),
-        (F.size(unknown) > 0, F.concat(F.lit("unknown_field:"), F.array_join(unknown, ","))),
-    ]
-    for f in S.REQUIRED_FIELDS:
-        checks.append((_is_null(fv[f], ft[f]), F.lit(f"missing_{f}")))
-    for f in S.PAYLOAD_FIELDS:
-        checks.append((_is_nested(ft[f]), F.lit(f"nested_value:{f}")))
-    for f in S.DOUBLE_FIELDS + S.INT_FIELDS:
-        checks.append((d[f].isNull(), F.lit(f"non_numeric:{f}")))
-    checks.append((~timefmt.is_wire_time(d["_date_text"]), F.lit("bad_transactionDate")))
-
-    reason = None
-    for cond, label in checks:
-        reason = F.when(cond, label) if reason is None else reason.when(cond, label)
-
-    if date_reading == DECIMAL_READING:
-        ts = timefmt.parse_wire_time(d["_date_text"])
-    else:
-        ts = timefmt.parse_wire_time_as_millis(d["_date_text"])
-
-    with_reason = decoded.withColumn(REASON, reason).withColumn(
-        LITERAL_NULL, F.coalesce(F.is_variant_null(F.col("_v")), F.lit(False)))
-    ok = F.col(REASON).isNull() & ~F.col(LITERAL_NULL)
-
-    def keep(c: Column) -> Column:
-        return F.when(ok, c)
-
-    out = [
-        "key", "partition", "offset", "timestamp", VALUE_TEXT,
-        keep(d["transactionId"]).alias("transaction_id"),
-        keep(d["productId"]).alias("product_id"),
-        keep(d["productName"]).alias("product_name"),
-        keep(d["productPrice"]).alias("product_price"),
-        keep(d["productQuantity"]).alias("product_quantity"),
-        keep(d["productBrand"]).alias("product_brand"),
-        keep(d["totalAmount"]).alias("total_amount"),
-        keep(d["currency"]).alias("currency"),
-        keep(d["customerId"]).alias("customer_id"),
-        keep(ts).alias("transaction_date"),
-        keep(d["payMethod"]).alias("pay_method"),
-        REASON, LITERAL_NULL,
+        f"CAST(value AS STRING) AS {VALUE_TEXT}",
+        "value IS NULL AS _value_null",
+        "CASE WHEN value IS NULL THEN TRUE ELSE is_valid_utf8(CAST(value AS STRING)) END AS _utf8")
+    parsed = base.selectExpr("*", f"try_parse_json({VALUE_TEXT}) AS _v")
+    parsed = parsed.selectExpr("*", "try_variant_get(_v, '$', 'map<string,variant>') AS _obj")
+    parsed = parsed.selectExpr("*", *[f"_obj[{_lit(f)}] AS `_f_{f}`" for f in fields])
+    typed = parsed.selectExpr("*", *[f"schema_of_variant(`_f_{f}`) AS `_t_{f}`" for f in fields])
+
+    values = {f: _string(f) for f in S.STRING_FIELDS}
+    values.update({f: _number(f) for f in S.DOUBLE_FIELDS})
+    values["productQuantity"] = f"try_cast({_number('productQuantity')} AS INT)"
+    values["transactionDate"] = _string("transactionDate")
+    decoded = typed.selectExpr("*", *[f"{e} AS `_d_{f}`" for f, e in values.items()])
+
+    allowed = "array(" + ", ".join(_lit(f) for f in fields) + ")"
+    unknown = f"array_except(map_keys(_obj), {allowed})"
+    checks = [
+        ("_value_null", "'null_value'"),
+        ("NOT _utf8", "'invalid_utf8'"),
+        (f"trim({VALUE_TEXT}) = ''", "'empty_value'"),
+        ("_v IS NULL", "'malformed_json'"),
+        ("is_variant_null(_v)", "CAST(NULL AS STRING)"),
+        ("_obj IS NULL", "'not_an_object'"),
+        (f"size({unknown}) > 0", f"concat('unknown_field:', array_join({unknown}, ','))"),
     ]
-    return with_reason.select(*out)
+    checks += [(_is_null(f), _lit(f"missing_{f}")) for f in S.REQUIRED_FIELDS]
+    checks += [(_is_nested(f), _lit(f"nested_value:{f}")) for f in fields]
+    checks += [(f"`_d_{f}` IS NULL", _lit(f"non_numeric:{f}"))
+               for f in S.DOUBLE_FIELDS + S.INT_FIELDS]
+    checks.append((f"NOT {_wire_time_ok('`_d_transactionDate`')}", "'bad_transactionDate'"))
+    reason = "CASE " + " ".join(f"WHEN {c} THEN {v}" for c, v in checks) + " END"
+
+    with_reason = decoded.selectExpr(
+        "*", f"{reason} AS {REASON}",
+        f"coalesce(is_variant_null(_v), FALSE) AS {LITERAL_NULL}",
+        f"{_time('`_d_transactionDate`', date_reading)} AS _ts")
+
+    ok = f"({REASON} IS NULL AND NOT {LITERAL_NULL})"
+    out = {c: f"CASE WHEN {ok} THEN `_d_{S.FIELD_OF[c]}` END" for c in S.TXN_COLUMNS}
+    out["transaction_date"] = f"CASE WHEN {ok} THEN _ts END"
+    members = (["key", "partition", "offset", "timestamp", VALUE_TEXT]
+               + [f"{e} AS {c}" for c, e in out.items()] + [REASON, LITERAL_NULL])
+    struct = "named_struct(" + ", ".join(
+        f"{_lit(m.split(' AS ')[-1])}, {m.split(' AS ')[0]}" if " AS " in m else f"{_lit(m)}, {m}"
+        for m in members) + ")"
+    # The identity generator keeps later filters on the decoded columns from
+    # being pushed into these projections: pushing them would inline the parse
+    # into every reference of the predicate.
+    return with_reason.selectExpr(f"inline(array({struct}))")
 
 
 DECODED_COLUMNS = ["partition", "offset", "timestamp"] + S.TXN_COLUMNS
