@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def fold_spelling(text: str | None) -> str | None:
@@ -22,7 +23,7 @@ def fold_spelling(text: str | None) -> str | None:
     return "".join(ch for ch in nfkc if not ch.isspace()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_spelling_udf(names: pd.Series) -> pd.Series:
     return names.map(fold_spelling)
 
