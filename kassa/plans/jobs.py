@@ -266,3 +266,17 @@ def reconcile_index_with_table_job(spark, tables_dir):
     use_utc(spark)
     return reconcile.reconcile_index_with_table(tables.read_stored_txns(spark, tables_dir),
                                                 tables.read_index_docs(spark, tables_dir))
+
+
+# -- recovery ---------------------------------------------------------------------------------
+
+def rebuild_sink_tables_job(spark, tables_dir):
+    """Rebuild all five stores from the retained topic into a fresh folder; one summary row per store."""
+    from kassa.plans import rebuild
+    from kassa.session import scratch_path
+    use_utc(spark)
+    paths = rebuild.rebuild_stores(spark, tables.read_messages(spark, tables_dir),
+                                   tables.read_stored_txns(spark, tables_dir),
+                                   tables.read_index_docs(spark, tables_dir),
+                                   scratch_path(spark, "rebuild"))
+    return rebuild.store_summary(spark, paths)
