@@ -74,20 +74,23 @@ def _time(c: str, date_reading: str) -> str:
     return f"CASE WHEN {_wire_time_ok(c)} THEN {parsed} END"
 
 
-def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING) -> DataFrame:
+def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING,
+                   with_key: bool = False, with_text: bool = True) -> DataFrame:
     """Every message with its decoded fields, a reject reason and a literal-null flag.
 
-    The result keeps the message columns ``key``, ``partition``, ``offset`` and
-    ``timestamp``, adds ``value_text``, the eleven transaction columns (null on
-    rejected messages), ``reject_reason`` (null when accepted) and
+    The result keeps the message columns ``partition``, ``offset`` and
+    ``timestamp`` (and ``key`` with ``with_key``), adds ``value_text`` (with
+    ``with_text``, needed for the quarantine), the eleven transaction columns
+    (null on rejected messages), ``reject_reason`` (null when accepted) and
     ``is_literal_null``. Nothing is filtered; :func:`accepted` and
-    :func:`rejected` split the rows.
+    :func:`rejected` split the rows. Leaving out what is not needed keeps the
+    key out of the scan and the raw text out of the decoded rows.
     """
     if date_reading not in (DECIMAL_READING, MILLIS_READING):
         raise ValueError(f"unknown date reading {date_reading!r}")
     fields = S.PAYLOAD_FIELDS
     base = messages.selectExpr(
-        "key", "partition", "offset", "timestamp",
+        *(["key"] if with_key else []), "partition", "offset", "timestamp",
         f"CAST(value AS STRING) AS {VALUE_TEXT}",
         "value IS NULL AS _value_null",
         "CASE WHEN value IS NULL THEN TRUE ELSE is_valid_utf8(CAST(value AS STRING)) END AS _utf8")
@@ -128,7 +131,8 @@ def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING) ->
     ok = f"({REASON} IS NULL AND NOT {LITERAL_NULL})"
     out = {c: f"CASE WHEN {ok} THEN `_d_{S.FIELD_OF[c]}` END" for c in S.TXN_COLUMNS}
     out["transaction_date"] = f"CASE WHEN {ok} THEN _ts END"
-    members = (["key", "partition", "offset", "timestamp", VALUE_TEXT]
+    members = ((["key"] if with_key else []) + ["partition", "offset", "timestamp"]
+               + ([VALUE_TEXT] if with_text else [])
                + [f"{e} AS {c}" for c, e in out.items()] + [REASON, LITERAL_NULL])
     struct = "named_struct(" + ", ".join(
         f"{_lit(m.split(' AS ')[-1])}, {m.split(' AS ')[0]}" if " AS " in m else f"{_lit(m)}, {m}"
@@ -177,14 +181,15 @@ def decode_transactions(messages: DataFrame, on_reject: str = FAIL,
     Columns: partition, offset, timestamp, then the eleven transaction columns.
     By default a rejected message fails the job.
     """
-    return accepted(parse_messages(messages, date_reading), on_reject).select(*DECODED_COLUMNS)
+    parsed = parse_messages(messages, date_reading, with_text=False)
+    return accepted(parsed, on_reject).select(*DECODED_COLUMNS)
 
 
 def decode_with_key(messages: DataFrame, on_reject: str = FAIL,
                     date_reading: str = DECIMAL_READING) -> DataFrame:
     """As :func:`decode_transactions`, keeping the message key."""
-    return (accepted(parse_messages(messages, date_reading), on_reject)
-            .select("key", *DECODED_COLUMNS))
+    parsed = parse_messages(messages, date_reading, with_key=True, with_text=False)
+    return accepted(parsed, on_reject).select("key", *DECODED_COLUMNS)
 
 
 def decode_rejects(messages: DataFrame) -> DataFrame:
