@@ -66,6 +66,7 @@ def _variant(**changes):
     return json.dumps(d)
 
 
+# Made-up messages for the test; several are deliberately malformed.
 EDGE_CASES = [
     (GOOD, "ok"),
     ("  \n" + GOOD + "\t ", "ok"),
