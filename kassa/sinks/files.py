@@ -55,11 +55,16 @@ def stage_messages(messages: DataFrame, folder: str, parts: int) -> list[str]:
     written = []
     for i in range(parts):
         part = f"{folder.rstrip('/')}/part-{i:05d}"
-        ranged.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("overwrite").parquet(part)
+        # A range is one partition already, so each part is written as one file.
+        ranged.filter(F.col("_part") == i).drop("_part").write.mode("overwrite").parquet(part)
         written.append(part)
     return written
 
 
 def deliver(spark, part: str, landing: str) -> None:
-    """Publish one staged part to the landing folder as new files, as a producer appends to a topic."""
+    """Publish one staged part to the landing folder as one new file, as a producer appends to a topic.
+
+    One file per part keeps a part in one micro-batch of a one-file-per-trigger
+    source; parts are bounded in size by :func:`stage_messages`' caller.
+    """
     spark.read.parquet(part).coalesce(1).write.mode("append").parquet(landing)

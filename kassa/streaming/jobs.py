@@ -20,7 +20,10 @@ from kassa.sources import tables
 from kassa.streaming import fanout, running, totals
 from kassa.streaming.source import file_messages
 
-PARTS = 4
+# The topic is published in at least this many micro-batches, each of at most
+# ROWS_PER_PART messages, so a landing file is written by one task of bounded size.
+MIN_PARTS = 4
+ROWS_PER_PART = 5_000_000
 
 
 class StreamRun:
@@ -36,8 +39,10 @@ class StreamRun:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def stage(self, tables_dir: str, parts: int = PARTS) -> list[str]:
+    def stage(self, tables_dir: str, parts: int | None = None) -> list[str]:
         messages = tables.read_messages(self.spark, tables_dir)
+        if parts is None:
+            parts = max(MIN_PARTS, -(-messages.count() // ROWS_PER_PART))
         self.parts = files.stage_messages(messages, self.path("staged"), parts)
         return self.parts
 
