@@ -118,3 +118,48 @@ def totals_consistency_check(decoded: DataFrame) -> DataFrame:
          & (t["message"] == t["month"])).alias("consistent"),
         F.col("category_n").alias("category_rows"), F.col("day_n").alias("day_rows"),
         F.col("month_n").alias("month_rows"))
+
+
+def customer_id_variants(latest: DataFrame) -> DataFrame:
+    """Customer ids that fold to the same id (Unicode form, white space, case) yet count apart.
+
+    Per-customer totals treat ``" guest"`` and ``"Guest"`` as different
+    customers; this lists every exact id whose folded form is shared by at
+    least two exact ids, with its transactions, so the spellings can be merged
+    upstream. Transactions are counted per exact id first, so the folding runs
+    once per distinct id.
+    """
+    ids = (latest.filter(F.col("customer_id").isNotNull())
+           .groupBy("customer_id").agg(F.count(F.lit(1)).alias("transactions"))
+           .withColumn("folded", fold_spelling_udf("customer_id")))
+    shared = (ids.groupBy("folded").agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") >= 2).select("folded"))
+    return ids.join(shared, "folded").select("customer_id", "folded", "transactions")
+
+
+def restated_transactions(decoded: DataFrame) -> DataFrame:
+    """Ids whose later messages changed the sale: first and latest version side by side.
+
+    One row per id sent in two or more distinct versions (redeliveries of the
+    same version do not count), with the first-arrived and last-arrived total
+    and transaction time, and whether the restatement moved the sale to
+    another calendar day -- the cases where totals by day shift. Versions are
+    counted exactly in two aggregation steps, per (id, version) and then per id.
+    """
+    fields = S.TXN_COLUMNS[1:]
+    arrival = F.struct(*S.ARRIVAL_ORDER)
+    sale = F.struct("total_amount", "transaction_date")
+    per_version = (decoded.groupBy("transaction_id", *fields)
+                   .agg(F.min(arrival).alias("first_arrival"), F.max(arrival).alias("last_arrival")))
+    per_id = (per_version.groupBy("transaction_id")
+              .agg(F.count(F.lit(1)).alias("versions"),
+                   F.min_by(sale, "first_arrival").alias("first"),
+                   F.max_by(sale, "last_arrival").alias("last")))
+    return (per_id.filter(F.col("versions") >= 2)
+            .select("transaction_id", "versions",
+                    F.col("first.total_amount").alias("first_total"),
+                    F.col("last.total_amount").alias("latest_total"),
+                    F.col("first.transaction_date").alias("first_transaction_date"),
+                    F.col("last.transaction_date").alias("latest_transaction_date"),
+                    (F.to_date("first.transaction_date") != F.to_date("last.transaction_date"))
+                    .alias("day_changed")))

@@ -280,3 +280,11 @@ def rebuild_sink_tables_job(spark, tables_dir):
                                    tables.read_index_docs(spark, tables_dir),
                                    scratch_path(spark, "rebuild"))
     return rebuild.store_summary(spark, paths)
+
+
+def customer_id_variants_job(spark, tables_dir):
+    return quality.customer_id_variants(latest_decoded(spark, tables_dir))
+
+
+def restated_transactions_job(spark, tables_dir):
+    return quality.restated_transactions(decoded(spark, tables_dir))

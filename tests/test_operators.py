@@ -236,3 +236,35 @@ def test_upsert_replaces_and_keeps(spark):
     once = latest.upsert(target, changes, ["k"])
     assert rows(once, "k", "v") == [("a", 1.0), ("b", 20.0), ("c", 30.0)]
     assert rows(latest.upsert(once, changes, ["k"]), "k", "v") == rows(once, "k", "v")
+
+
+def test_customer_id_variants_and_restatements_match_brute_force(spark, sf001):
+    from kassa.plans import jobs
+    from tests.brute import decode_rows, latest_by_id
+    msgs = [m.asDict() for m in tables.read_messages(spark, sf001).collect()]
+    ok, _ = decode_rows(msgs)
+    lt = latest_by_id(ok)
+    counts = defaultdict(int)
+    for r in lt.values():
+        if r["customer_id"] is not None:
+            counts[r["customer_id"]] += 1
+    by_fold = defaultdict(set)
+    for c in counts:
+        by_fold[fold_spelling(c)].add(c)
+    want = sorted((c, f, counts[c]) for f, cs in by_fold.items() if len(cs) >= 2 for c in cs)
+    assert rows(jobs.customer_id_variants_job(spark, sf001), "customer_id", "folded", "transactions") == want
+
+    versions = defaultdict(list)
+    for r in sorted(ok, key=brute.arrival_key):
+        versions[r["transaction_id"]].append(r)
+    want = []
+    for i, rs in versions.items():
+        distinct = {tuple(r[c] for c in brute.COLUMNS[1:]) for r in rs}
+        if len(distinct) >= 2:
+            first, last = rs[0], rs[-1]
+            want.append((i, len(distinct), first["total_amount"], last["total_amount"],
+                         first["transaction_date"], last["transaction_date"],
+                         first["transaction_date"].date() != last["transaction_date"].date()))
+    got = rows(jobs.restated_transactions_job(spark, sf001), "transaction_id", "versions", "first_total",
+               "latest_total", "first_transaction_date", "latest_transaction_date", "day_changed")
+    assert got == sorted(want)
