@@ -17,29 +17,37 @@ WIRE_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def is_wire_time(text: Column) -> Column:
-    """True when text has the wire format and names a real calendar time."""
-    return (text.rlike(WIRE_PATTERN)
-            & F.try_to_timestamp(text, F.lit(WIRE_FORMAT)).isNotNull())
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def parse_wire_time(text: Column) -> Column:
-    """Wire text to timestamp_ntz, fraction read as a decimal (.5 is 500 ms).
-
-    Callers guard with :func:`is_wire_time`; other text yields null.
-    """
-    return F.when(is_wire_time(text), F.to_timestamp_ntz(text, F.lit(WIRE_FORMAT)))
+def wire_time_ok_sql(c: str) -> str:
+    """SQL: true when text ``c`` has the wire format and names a real calendar time."""
+    return (f"(rlike({c}, {sql_string(WIRE_PATTERN)}) AND "
+            f"try_to_timestamp({c}, {sql_string(WIRE_FORMAT)}) IS NOT NULL)")
 
 
-def parse_wire_time_as_millis(text: Column) -> Column:
-    """Wire text to timestamp_ntz the lenient way: the fraction digits count milliseconds.
+def wire_time_sql(c: str, fraction_as_millis: bool = False) -> str:
+    """SQL: wire text ``c`` to timestamp_ntz; null unless :func:`wire_time_ok_sql` holds.
 
-    ``.123456`` adds 123.456 s and ``.5`` adds 5 ms; the sum may cross midnight.
+    By default the fraction is a decimal fraction (.5 is 500 ms). With
+    ``fraction_as_millis`` the digits after the dot are a count of milliseconds
+    added to the time, as a lenient ``SSS`` parser reads them: ``.123456``
+    adds 123.456 s and ``.5`` adds 5 ms; the sum may cross midnight.
     """
-    whole = F.to_timestamp_ntz(F.substring_index(text, ".", 1), F.lit(SECONDS_FORMAT))
-    millis = F.substring_index(text, ".", -1).cast("bigint")
-    return F.when(is_wire_time(text),
-                  F.timestamp_add("MILLISECOND", millis, whole))
+    if fraction_as_millis:
+        whole = f"to_timestamp_ntz(substring_index({c}, '.', 1), {sql_string(SECONDS_FORMAT)})"
+        millis = f"CAST(substring_index({c}, '.', -1) AS BIGINT)"
+        parsed = f"timestampadd(MILLISECOND, {millis}, {whole})"
+    else:
+        parsed = f"to_timestamp_ntz({c}, {sql_string(WIRE_FORMAT)})"
+    return f"CASE WHEN {wire_time_ok_sql(c)} THEN {parsed} END"
+
+
+def parse_wire_time(column: str, fraction_as_millis: bool = False) -> Column:
+    """Column form of :func:`wire_time_sql` for a column name."""
+    return F.expr(wire_time_sql(f"`{column}`" if "." not in column else column, fraction_as_millis))
 
 
 def format_micros(ts: Column) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from kassa import schema as S
 from kassa.functions import timefmt
+from kassa.functions.timefmt import sql_string
 
 REASON = "reject_reason"
 LITERAL_NULL = "is_literal_null"
@@ -36,10 +37,6 @@ DECIMAL_READING = "decimal"
 MILLIS_READING = "milliseconds"
 
 
-def _lit(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _is_null(f: str) -> str:
     return f"(`_f_{f}` IS NULL OR `_t_{f}` = 'VOID')"
 
@@ -59,21 +56,6 @@ def _number(f: str) -> str:
             f"ELSE try_variant_get(`_f_{f}`, '$', 'double') END")
 
 
-def _wire_time_ok(c: str) -> str:
-    return (f"(rlike({c}, {_lit(timefmt.WIRE_PATTERN)}) AND "
-            f"try_to_timestamp({c}, {_lit(timefmt.WIRE_FORMAT)}) IS NOT NULL)")
-
-
-def _time(c: str, date_reading: str) -> str:
-    if date_reading == DECIMAL_READING:
-        parsed = f"to_timestamp_ntz({c}, {_lit(timefmt.WIRE_FORMAT)})"
-    else:
-        whole = f"to_timestamp_ntz(substring_index({c}, '.', 1), {_lit(timefmt.SECONDS_FORMAT)})"
-        millis = f"CAST(substring_index({c}, '.', -1) AS BIGINT)"
-        parsed = f"timestampadd(MILLISECOND, {millis}, {whole})"
-    return f"CASE WHEN {_wire_time_ok(c)} THEN {parsed} END"
-
-
 def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING,
                    with_key: bool = False, with_text: bool = True) -> DataFrame:
     """Every message with its decoded fields, a reject reason and a literal-null flag.
@@ -96,7 +78,7 @@ def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING,
         "CASE WHEN value IS NULL THEN TRUE ELSE is_valid_utf8(CAST(value AS STRING)) END AS _utf8")
     parsed = base.selectExpr("*", f"try_parse_json({VALUE_TEXT}) AS _v")
     parsed = parsed.selectExpr("*", "try_variant_get(_v, '$', 'map<string,variant>') AS _obj")
-    parsed = parsed.selectExpr("*", *[f"_obj[{_lit(f)}] AS `_f_{f}`" for f in fields])
+    parsed = parsed.selectExpr("*", *[f"_obj[{sql_string(f)}] AS `_f_{f}`" for f in fields])
     typed = parsed.selectExpr("*", *[f"schema_of_variant(`_f_{f}`) AS `_t_{f}`" for f in fields])
 
     values = {f: _string(f) for f in S.STRING_FIELDS}
@@ -105,7 +87,7 @@ def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING,
     values["transactionDate"] = _string("transactionDate")
     decoded = typed.selectExpr("*", *[f"{e} AS `_d_{f}`" for f, e in values.items()])
 
-    allowed = "array(" + ", ".join(_lit(f) for f in fields) + ")"
+    allowed = "array(" + ", ".join(sql_string(f) for f in fields) + ")"
     unknown = f"array_except(map_keys(_obj), {allowed})"
     checks = [
         ("_value_null", "'null_value'"),
@@ -116,27 +98,26 @@ def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING,
         ("_obj IS NULL", "'not_an_object'"),
         (f"size({unknown}) > 0", f"concat('unknown_field:', array_join({unknown}, ','))"),
     ]
-    checks += [(_is_null(f), _lit(f"missing_{f}")) for f in S.REQUIRED_FIELDS]
-    checks += [(_is_nested(f), _lit(f"nested_value:{f}")) for f in fields]
-    checks += [(f"`_d_{f}` IS NULL", _lit(f"non_numeric:{f}"))
+    checks += [(_is_null(f), sql_string(f"missing_{f}")) for f in S.REQUIRED_FIELDS]
+    checks += [(_is_nested(f), sql_string(f"nested_value:{f}")) for f in fields]
+    checks += [(f"`_d_{f}` IS NULL", sql_string(f"non_numeric:{f}"))
                for f in S.DOUBLE_FIELDS + S.INT_FIELDS]
-    checks.append((f"NOT {_wire_time_ok('`_d_transactionDate`')}", "'bad_transactionDate'"))
+    checks.append((f"NOT {timefmt.wire_time_ok_sql('`_d_transactionDate`')}", "'bad_transactionDate'"))
     reason = "CASE " + " ".join(f"WHEN {c} THEN {v}" for c, v in checks) + " END"
 
     with_reason = decoded.selectExpr(
         "*", f"{reason} AS {REASON}",
         f"coalesce(is_variant_null(_v), FALSE) AS {LITERAL_NULL}",
-        f"{_time('`_d_transactionDate`', date_reading)} AS _ts")
+        f"{timefmt.wire_time_sql('`_d_transactionDate`', date_reading == MILLIS_READING)} AS _ts")
 
     ok = f"({REASON} IS NULL AND NOT {LITERAL_NULL})"
     out = {c: f"CASE WHEN {ok} THEN `_d_{S.FIELD_OF[c]}` END" for c in S.TXN_COLUMNS}
     out["transaction_date"] = f"CASE WHEN {ok} THEN _ts END"
-    members = ((["key"] if with_key else []) + ["partition", "offset", "timestamp"]
-               + ([VALUE_TEXT] if with_text else [])
-               + [f"{e} AS {c}" for c, e in out.items()] + [REASON, LITERAL_NULL])
-    struct = "named_struct(" + ", ".join(
-        f"{_lit(m.split(' AS ')[-1])}, {m.split(' AS ')[0]}" if " AS " in m else f"{_lit(m)}, {m}"
-        for m in members) + ")"
+    passed = ((["key"] if with_key else []) + ["partition", "offset", "timestamp"]
+              + ([VALUE_TEXT] if with_text else []))
+    members = ([(c, f"`{c}`") for c in passed] + list(out.items())
+               + [(REASON, REASON), (LITERAL_NULL, LITERAL_NULL)])
+    struct = "named_struct(" + ", ".join(f"{sql_string(n)}, {e}" for n, e in members) + ")"
     # The identity generator keeps later filters on the decoded columns from
     # being pushed into these projections: pushing them would inline the parse
     # into every reference of the predicate.

@@ -62,7 +62,7 @@ def reconcile_index_with_table(stored: DataFrame, index_docs: DataFrame) -> Data
                              F.lit(True).alias("_doc"))
     rows = stored.select(F.col("transaction_id").alias("id"), *S.TXN_COLUMNS, F.lit(True).alias("_row"))
     j = rows.join(docs, "id", "full_outer")
-    doc_time = timefmt.parse_wire_time_as_millis(F.col("d.transactionDate"))
+    doc_time = timefmt.parse_wire_time("d.transactionDate", fraction_as_millis=True)
     row_time = F.date_trunc("millisecond", F.col("transaction_date")).cast("timestamp_ntz")
     same = [
         F.col("d.transactionId").eqNullSafe(F.col("transaction_id")),

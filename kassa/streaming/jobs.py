@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kassa import schema as S
 from kassa.session import scratch_path, use_utc
 from kassa.sinks import files
-from kassa.sinks.store import KeyedStore
 from kassa.sources import tables
 from kassa.streaming import fanout, running, totals
 from kassa.streaming.source import file_messages
