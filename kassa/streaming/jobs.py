@@ -16,7 +16,7 @@ from kassa import schema as S
 from kassa.session import scratch_path, use_utc
 from kassa.sinks import files
 from kassa.sources import tables
-from kassa.streaming import fanout, running, totals
+from kassa.streaming import fanout, pipeline, running, totals
 from kassa.streaming.source import file_messages
 
 # The topic is published in at least this many micro-batches, each of at most
@@ -158,28 +158,26 @@ def stream_restart_totals_job(spark, tables_dir):
 def sales_stream_job(spark, tables_dir, print_console: bool = True):
     """The whole streaming job; returns the transactions table once the topic is drained.
 
-    One stateless query decodes each micro-batch once and delivers it to the
-    quarantine, the transactions table, the search index and the console;
-    three aggregation queries keep the category, day and month totals. The
-    four stores start from the stored tables.
+    The four stores start from the stored tables; see
+    :func:`kassa.streaming.pipeline.start_sales_job`.
     """
     run = StreamRun(spark, "sales_stream_job")
     run.stage(tables_dir)
     run.deliver()
-    txns = fanout.transactions_store(spark, run.path("transactions"))
-    txns.create(tables.read_stored_txns(spark, tables_dir))
-    index = fanout.index_store(spark, run.path("index"))
-    index.create(tables.read_index_docs(spark, tables_dir))
-    out = fanout.FanOut(quarantine=run.path("quarantine"), transactions=txns, index=index,
-                        console_lines=run.path("lines"), print_console=print_console)
-    queries = [fanout.start_fanout_stream(run.source(), out, run.path("checkpoints", "fanout"))]
-    for grain, stored in ((totals.CATEGORY, tables.STORED_CATEGORY_TOTALS),
-                          (totals.DAY, tables.STORED_DAY_TOTALS),
-                          (totals.MONTH, tables.STORED_MONTH_TOTALS)):
-        store = totals.totals_store(spark, run.path(f"totals_{grain}"), grain)
-        store.create(tables.read_table(spark, tables_dir, stored))
-        queries.append(totals.start_totals_stream(run.source(), store, grain,
-                                                  run.path("checkpoints", grain)))
+    stores = pipeline.SalesStores(
+        transactions=run.path("transactions"), index=run.path("index"),
+        category_totals=run.path("totals_category"), day_totals=run.path("totals_day"),
+        month_totals=run.path("totals_month"), quarantine=run.path("quarantine"),
+        console_lines=run.path("lines"))
+    initial = {
+        "transactions": tables.read_stored_txns(spark, tables_dir),
+        "index": tables.read_index_docs(spark, tables_dir),
+        totals.CATEGORY: tables.read_stored_category_totals(spark, tables_dir),
+        totals.DAY: tables.read_stored_day_totals(spark, tables_dir),
+        totals.MONTH: tables.read_stored_month_totals(spark, tables_dir),
+    }
+    queries = pipeline.start_sales_job(spark, run.source, stores, initial, run.path("checkpoints"),
+                                       available_now=True, print_console=print_console)
     for q in queries:
         _drain(q)
-    return txns.read()
+    return fanout.transactions_store(spark, stores.transactions).read()
