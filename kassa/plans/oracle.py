@@ -307,6 +307,18 @@ SELECT CAST(mt AS DOUBLE) AS message_total, CAST(ct AS DOUBLE) AS category_total
        cn AS category_rows, dn AS day_rows, onn AS month_rows
 FROM s"""
 
+RESTATED_TRANSACTIONS_SQL = DECODE + """
+, v AS (
+  SELECT transaction_id, count(DISTINCT (product_id, product_name, product_price, product_quantity,
+         product_brand, total_amount, currency, customer_id, transaction_date, pay_method)) AS versions,
+         arg_min((total_amount, transaction_date), ("timestamp", "partition", "offset")) AS f,
+         arg_max((total_amount, transaction_date), ("timestamp", "partition", "offset")) AS l
+  FROM decoded GROUP BY transaction_id)
+SELECT transaction_id, versions, f[1] AS first_total, l[1] AS latest_total,
+       f[2] AS first_transaction_date, l[2] AS latest_transaction_date,
+       CAST(f[2] AS DATE) <> CAST(l[2] AS DATE) AS day_changed
+FROM v WHERE versions >= 2"""
+
 # Query name -> statement, for the queries whose result SQL states fully.
 ORACLE_SQL = {
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
@@ -347,6 +359,7 @@ ORACLE_SQL = {
     "reconcile_category_totals": RECONCILE_CATEGORY_TOTALS_SQL,
     "reconcile_month_totals": RECONCILE_MONTH_TOTALS_SQL,
     "totals_consistency_check": TOTALS_CONSISTENCY_CHECK_SQL,
+    "restated_transactions": RESTATED_TRANSACTIONS_SQL,
     "stream_sales_per_category": UPSERT_CATEGORY_TOTALS_SQL,
     "stream_sales_per_day": UPSERT_DAY_TOTALS_SQL,
     "stream_sales_per_month": UPSERT_MONTH_TOTALS_SQL,

@@ -44,3 +44,22 @@ def test_table_and_upsert_statements():
                   "category, total_sales FROM t_staging ON CONFLICT (transaction_date, category) "
                   "DO UPDATE SET total_sales = EXCLUDED.total_sales")
     assert "transaction_id VARCHAR(255)" in jdbc.create_table_sql("transactions", S.TXN_SCHEMA, S.TXN_KEY)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from kassa.plans import jobs
+    from tests import compare
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            got = {}
+            for name in ("sales_per_category", "latest_transactions", "running_sales_by_day",
+                         "top_customers_per_month", "sales_per_day_as_written"):
+                df = getattr(jobs, f"{name}_job")(spark, sf001)
+                got[name] = compare.spark_rows(df, df.columns)
+            results.append(got)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
