@@ -46,19 +46,16 @@ def print_partitions(lines: DataFrame, column: str = "line") -> None:
 def stage_messages(messages: DataFrame, folder: str, parts: int) -> list[str]:
     """Cut messages into ``parts`` contiguous ranges of arrival order, one folder each.
 
-    Returns the folders in arrival order; :func:`deliver` publishes them one
-    by one to a landing folder a file stream source reads.
+    One range shuffle and one write: every range is one task, so each part
+    folder holds one file. Returns the folders in arrival order;
+    :func:`deliver` publishes them one by one to a landing folder a file
+    stream source reads.
     """
-    ranged = messages.select(*S.MESSAGE_SCHEMA.fieldNames()).repartitionByRange(
-        parts, *S.ARRIVAL_ORDER).withColumn("_part", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
-    written = []
-    for i in range(parts):
-        part = f"{folder.rstrip('/')}/part-{i:05d}"
-        # A range is one partition already, so each part is written as one file.
-        ranged.filter(F.col("_part") == i).drop("_part").write.mode("overwrite").parquet(part)
-        written.append(part)
-    return written
+    ranged = (messages.select(*S.MESSAGE_SCHEMA.fieldNames())
+              .repartitionByRange(parts, *S.ARRIVAL_ORDER)
+              .withColumn("_part", F.spark_partition_id()))
+    ranged.write.mode("overwrite").partitionBy("_part").parquet(folder)
+    return [f"{folder.rstrip('/')}/_part={i}" for i in range(parts)]
 
 
 def deliver(spark, part: str, landing: str) -> None:

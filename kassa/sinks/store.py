@@ -30,9 +30,13 @@ ARRIVAL_TYPE = "struct<timestamp:timestamp,partition:int,offset:bigint>"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` names existing files (checked through the data source API)."""
+    """True when ``path`` names existing files.
+
+    Checked through the data source API: loading lists the path on the driver
+    and raises when it is missing; no job runs.
+    """
     try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
+        spark.read.format("binaryFile").load(path)
         return True
     except AnalysisException:
         return False

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kassa import schema as S
 from kassa.session import scratch_path, use_utc
 from kassa.sinks import files
+from kassa.sinks.store import path_exists as store_path_exists
 from kassa.sources import tables
 from kassa.streaming import fanout, pipeline, running, totals
 from kassa.streaming.source import file_messages
@@ -39,7 +40,7 @@ class StreamRun:
         return "/".join([self.root, *parts])
 
     def stage(self, tables_dir: str, parts: int | None = None) -> list[str]:
-        messages = tables.read_messages(self.spark, tables_dir)
+        messages = tables.read_table(self.spark, tables_dir, tables.MESSAGES)
         if parts is None:
             parts = max(MIN_PARTS, -(-messages.count() // ROWS_PER_PART))
         self.parts = files.stage_messages(messages, self.path("staged"), parts)
@@ -47,7 +48,8 @@ class StreamRun:
 
     def deliver(self, start: int = 0, stop: int | None = None) -> None:
         for part in self.parts[start:stop]:
-            files.deliver(self.spark, part, self.landing)
+            if store_path_exists(self.spark, part):
+                files.deliver(self.spark, part, self.landing)
 
     def source(self) -> DataFrame:
         return file_messages(self.spark, self.landing, max_files_per_trigger=1)

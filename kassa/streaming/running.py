@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from kassa.functions.money import as_decimal
 from kassa.functions.udfs import running_total_with_state
 from kassa.operators import decode
+from kassa.session import shuffle_partitions, state_partitions
 
 OUTPUT_SCHEMA = "partition int, offset bigint, category string, running_total double"
 STATE_SCHEMA = "carry string"
@@ -32,11 +33,13 @@ def running_by_category(messages: DataFrame) -> DataFrame:
 
 
 def start_running_stream(messages: DataFrame, output: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Append the running totals to a Parquet folder; the file sink writes each batch exactly once."""
     writer = (running_by_category(messages).writeStream.format("parquet")
               .option("path", output).option("checkpointLocation", checkpoint)
               .outputMode("append").queryName("running_by_category"))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    spark = messages.sparkSession
+    with shuffle_partitions(spark, state_partitions(spark, partitions)):
+        return writer.start()

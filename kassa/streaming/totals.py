@@ -17,6 +17,7 @@ from kassa import schema as S
 from kassa.functions.money import decimal_sum
 from kassa.operators import decode
 from kassa.operators.totals import millisecond_key
+from kassa.session import shuffle_partitions, state_partitions
 from kassa.sinks.store import KeyedStore
 
 CATEGORY = "category"
@@ -85,11 +86,13 @@ def totals_store(spark, path: str, grain: str, as_written: bool = False) -> Keye
 
 def start_totals_stream(messages: DataFrame, store: KeyedStore, grain: str, checkpoint: str,
                         as_written: bool = False, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None,
+                        partitions: int | None = None) -> StreamingQuery:
     """Start the totals stream for one grain; rejected messages are left to the quarantine stream.
 
     Refuses to start when the store already holds streamed totals but the
-    checkpoint is gone.
+    checkpoint is gone. ``partitions`` sets the state partitions of a new
+    checkpoint (default: one per core); a restarted stream keeps its own.
     """
     store.bind_checkpoint(checkpoint)
     reading = decode.MILLIS_READING if as_written else decode.DECIMAL_READING
@@ -106,4 +109,6 @@ def start_totals_stream(messages: DataFrame, store: KeyedStore, grain: str, chec
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    spark = messages.sparkSession
+    with shuffle_partitions(spark, state_partitions(spark, partitions)):
+        return writer.start()
