@@ -63,3 +63,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_totals_laws(spark, sf001, odd_dir):
+    from pyspark.sql import Window
+    from kassa.plans import jobs
+    for folder in (sf001, odd_dir):
+        check = jobs.totals_consistency_check_job(spark, folder).first()
+        assert check["consistent"] is True
+        assert check["message_total"] == check["category_total"] == check["day_total"] == check["month_total"]
+        running = jobs.running_sales_by_category_job(spark, folder)
+        last = {r["category"]: r["running_total"] for r in
+                running.join(jobs.decoded(spark, folder).select("partition", "offset", "timestamp"),
+                             ["partition", "offset"])
+                .withColumn("r", F.row_number().over(
+                    Window.partitionBy("category").orderBy(F.col("timestamp").desc(),
+                                                           F.col("partition").desc(),
+                                                           F.col("offset").desc())))
+                .filter("r = 1").collect()}
+        totals = {r["category"]: r["total_sales"]
+                  for r in jobs.sales_per_category_as_written_job(spark, folder).collect()}
+        assert last == totals
