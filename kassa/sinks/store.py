@@ -26,7 +26,6 @@ from kassa.operators.latest import upsert
 
 BATCH = "_batch"
 ARRIVAL = "_arrival"
-ARRIVAL_TYPE = "struct<timestamp:timestamp,partition:int,offset:bigint>"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

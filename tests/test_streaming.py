@@ -100,3 +100,19 @@ def test_index_versions_count_writes(spark, sf0001):
         else:
             assert (r["version"], r["seq_no"], r["source"]) == (
                 before[i]["version"], before[i]["seq_no"], before[i]["source"])
+
+
+def test_compacted_store_reads_the_same(spark, sf0001, scratch_dir):
+    from kassa.streaming import fanout
+    store = fanout.transactions_store(spark, os.path.join(scratch_dir, "txns"))
+    store.create(tables.read_stored_txns(spark, sf0001))
+    newest = latest.latest_transactions(jobs.decoded(spark, sf0001)).withColumn(
+        "_arrival", F.struct("timestamp", "partition", "offset"))
+    store.write_batch(newest.filter(F.col("transaction_id") < "8"), 0)
+    store.write_batch(newest, 1)
+    before = compare.spark_rows(store.read(), S.TXN_COLUMNS)
+    compacted = store.compact(os.path.join(scratch_dir, "txns_compacted"))
+    assert not compacted.has_changes()
+    assert compare.spark_rows(compacted.read(), S.TXN_COLUMNS) == before
+    compare.assert_same(before, compare.spark_rows(jobs.upsert_transactions_job(spark, sf0001),
+                                                   S.TXN_COLUMNS))
