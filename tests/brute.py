@@ -17,6 +17,9 @@ COLUMNS = ["transaction_id", "product_id", "product_name", "product_price", "pro
            "pay_method"]
 NUMBERS = {"productPrice", "productQuantity", "totalAmount"}
 REQUIRED = {"transactionId", "productName", "transactionDate"}
+# Numeric text: an ASCII decimal number, optionally signed, with an exponent,
+# white space around it allowed.
+NUMBER_RE = re.compile(r"^[ \t\n\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r]*$")
 DATE_RE = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\.(\d{1,6})$")
 
 
@@ -68,10 +71,9 @@ def decode_value(raw, millis=False):
             elif isinstance(x, bool):
                 return "reject", None
             elif isinstance(x, str):
-                try:
-                    num = float(x)
-                except ValueError:
+                if not NUMBER_RE.match(x):
                     return "reject", None
+                num = float(x)
             else:
                 num = float(x)
             out[c] = int(num) if f == "productQuantity" else num

@@ -84,3 +84,60 @@ def test_totals_laws(spark, sf001, odd_dir):
         totals = {r["category"]: r["total_sales"]
                   for r in jobs.sales_per_category_as_written_job(spark, folder).collect()}
         assert last == totals
+
+
+FIELD_NAMES = ["transactionId", "productId", "productName", "productPrice", "productQuantity",
+               "productBrand", "totalAmount", "currency", "customerId", "transactionDate", "payMethod"]
+date_text = st.one_of(
+    st.builds(lambda d, frac: d.strftime("%Y-%m-%d %H:%M:%S") + "." + frac,
+              when, st.text(alphabet="0123456789", min_size=1, max_size=7)),
+    st.sampled_from(["2024-02-30 00:00:00.0", "2024-01-01T00:00:00", "2024-01-01 00:00:00",
+                     "2024-13-01 00:00:00.1", "2024-01-01 24:00:00.1"]),
+    text)
+nested = st.one_of(st.lists(st.integers(), max_size=2), st.dictionaries(text, st.integers(), max_size=2))
+# String fields: text, null, integers (a numeric id becomes its decimal text), booleans, nesting.
+string_value = st.one_of(st.none(), st.booleans(), st.integers(-10**9, 10**9), text, nested)
+# Number fields: numbers, null, numeric and plainly non-numeric text, booleans, nesting.
+number_value = st.one_of(
+    st.none(), st.booleans(), st.integers(-10**9, 10**9),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.sampled_from(["12.5", " 3 ", "-2.7", "1e3", ".5", "+4", "abc", "", "1.2.3"]),
+    st.text(alphabet="xyz!#€абв ", min_size=1, max_size=8), nested)
+NUMBER_FIELDS = {"productPrice", "productQuantity", "totalAmount"}
+
+
+@st.composite
+def payloads(draw):
+    import json
+    fields = draw(st.lists(st.sampled_from(FIELD_NAMES), unique=True, min_size=0, max_size=11))
+    if draw(st.booleans()):
+        fields = FIELD_NAMES
+    d = {}
+    for f in fields:
+        if f == "transactionDate" and draw(st.integers(0, 3)) > 0:
+            d[f] = draw(date_text)
+        elif f in ("transactionId", "productName") and draw(st.booleans()):
+            d[f] = draw(text)
+        else:
+            d[f] = draw(number_value if f in NUMBER_FIELDS else string_value)
+    if draw(st.integers(0, 9)) == 0:
+        d[draw(st.sampled_from(["couponCode", "TransactionId", "productname"]))] = 1
+    doc = json.dumps(d)
+    return draw(st.sampled_from(["", " ", "\n"])) + doc + draw(st.sampled_from(["", " ", "\t"]))
+
+
+# Made-up payloads for the test, many of them deliberately invalid.
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(payloads(), min_size=20, max_size=60))
+def test_decoder_matches_plain_python_on_random_payloads(spark, docs):
+    from tests import brute, fixtures
+    msgs = fixtures.messages(spark, docs)
+    parsed = {r["offset"]: r for r in decode.parse_messages(msgs).collect()}
+    for i, doc in enumerate(docs):
+        kind, row = brute.decode_value(doc.encode())
+        r = parsed[i]
+        got = "skip" if r[decode.LITERAL_NULL] else "reject" if r[decode.REASON] else "ok"
+        assert got == kind, (doc, r[decode.REASON])
+        if kind == "ok":
+            for c in brute.COLUMNS:
+                assert r[c] == row[c], (doc, c, r[c], row[c])
