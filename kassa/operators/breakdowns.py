@@ -75,7 +75,8 @@ def top_customers_per_month(latest: DataFrame, k: int = 10, spread: int = 64) ->
     per_customer = (latest.filter(F.col("customer_id").isNotNull())
                     .groupBy(*_year_month(), "customer_id")
                     .agg(decimal_sum("total_amount").alias("total")))
-    order = [F.col("total").desc(), F.col("customer_id").cast("binary").asc()]
+    # Spark orders strings by their UTF-8 bytes, which is the binary order asked for.
+    order = [F.col("total").desc(), F.col("customer_id").asc()]
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(spread))
     in_bucket = Window.partitionBy("year", "month", "bucket").orderBy(*order)
     candidates = (per_customer.withColumn("bucket", bucket)
