@@ -10,10 +10,14 @@ from kassa import schema as S
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str = S.TOPIC,
                    starting_offsets: str = "latest",
-                   max_offsets_per_trigger: int | None = None) -> DataFrame:
+                   max_offsets_per_trigger: int | None = None,
+                   min_partitions: int | None = None) -> DataFrame:
     """Subscribe to the topic; starts at the latest offsets unless told otherwise.
 
-    Needs the Kafka connector on the classpath.
+    ``max_offsets_per_trigger`` bounds a micro-batch (and so the rows of a key
+    that one stateful group sees at once); ``min_partitions`` splits topic
+    partitions into at least that many tasks, so decoding uses every core
+    without a shuffle. Needs the Kafka connector on the classpath.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -21,6 +25,8 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str = S.T
               .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp",
                                 F.col("timestampType").alias("timestamp_type"))
 
