@@ -116,3 +116,16 @@ def test_compacted_store_reads_the_same(spark, sf0001, scratch_dir):
     assert compare.spark_rows(compacted.read(), S.TXN_COLUMNS) == before
     compare.assert_same(before, compare.spark_rows(jobs.upsert_transactions_job(spark, sf0001),
                                                    S.TXN_COLUMNS))
+
+
+def test_running_totals_survive_a_restart(spark, sf0001):
+    from kassa.streaming import running as stream_running
+    run = stream_jobs.StreamRun(spark, "running_restart_test")
+    run.stage(sf0001, parts=4)
+    out, checkpoint = run.path("out"), run.path("checkpoint")
+    run.deliver(0, 1)
+    stream_running.start_running_stream(run.source(), out, checkpoint).awaitTermination()
+    run.deliver(1)
+    stream_running.start_running_stream(run.source(), out, checkpoint).awaitTermination()
+    want = jobs.running_sales_by_category_job(spark, sf0001)
+    same(spark.read.parquet(out), want, want.columns)
