@@ -129,3 +129,33 @@ def test_running_totals_survive_a_restart(spark, sf0001):
     stream_running.start_running_stream(run.source(), out, checkpoint).awaitTermination()
     want = jobs.running_sales_by_category_job(spark, sf0001)
     same(spark.read.parquet(out), want, want.columns)
+
+
+def test_strict_stream_stops_at_a_reject(spark, sf0001):
+    from kassa.streaming import fanout
+    run = stream_jobs.StreamRun(spark, "strict_stream_test")
+    run.stage(sf0001, parts=4)
+    run.deliver()
+    out = fanout.FanOut(transactions=fanout.transactions_store(spark, run.path("txns")),
+                        fail_on_reject=True)
+    out.transactions.create(tables.read_stored_txns(spark, sf0001))
+    q = fanout.start_fanout_stream(run.source(), out, run.path("checkpoint"))
+    with pytest.raises(Exception, match="rejected message"):
+        q.awaitTermination()
+
+
+def test_replayed_fanout_batch_writes_nothing_twice(spark, sf0001, scratch_dir):
+    from kassa.operators import decode
+    from kassa.streaming import fanout
+    out = fanout.FanOut(quarantine=os.path.join(scratch_dir, "quarantine"),
+                        transactions=fanout.transactions_store(spark, os.path.join(scratch_dir, "t")))
+    out.transactions.create(tables.read_stored_txns(spark, sf0001))
+    parsed = decode.parse_messages(tables.read_messages(spark, sf0001))
+    fanout.deliver_batch(parsed, 3, out)
+    once = (spark.read.parquet(out.quarantine).count(),
+            compare.spark_rows(out.transactions.read(), S.TXN_COLUMNS))
+    fanout.deliver_batch(parsed, 3, out)
+    twice = (spark.read.parquet(out.quarantine).count(),
+             compare.spark_rows(out.transactions.read(), S.TXN_COLUMNS))
+    assert once == twice
+    assert once[0] == jobs.decode_rejects_job(spark, sf0001).count()
