@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kassa import schema as S
+from kassa.functions.jsondoc import transaction_json
 from kassa.operators import decode, documents, latest
 from kassa.sinks import files
 from kassa.sinks.store import ARRIVAL, KeyedStore
@@ -81,8 +82,9 @@ def deliver_batch(parsed: DataFrame, batch_id: int, out: FanOut) -> None:
             if out.transactions is not None:
                 out.transactions.write_batch(newest, batch_id)
             if out.index is not None:
-                docs = documents.encode_documents(newest).join(
-                    newest.select(F.col("transaction_id").alias("id"), ARRIVAL), "id")
+                docs = newest.select(F.lit(S.INDEX_NAME).alias("index"),
+                                     F.col("transaction_id").alias("id"),
+                                     transaction_json().alias("source"), ARRIVAL)
                 out.index.write_batch(docs, batch_id)
             if out.bulk_lines:
                 files.write_bulk_lines(documents.search_index_bulk(newest),
