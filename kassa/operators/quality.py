@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa import schema as S
@@ -71,14 +71,15 @@ def category_spelling_variants(decoded: DataFrame) -> DataFrame:
     """Category spellings that fold to the same name yet count as separate categories.
 
     Messages are counted per exact spelling first, so the Python folding runs
-    once per distinct spelling, not per message.
+    once per distinct spelling, not per message; spellings sharing a folded
+    form are then found with a window over that small table.
     """
     spellings = (decoded.groupBy(F.col("product_name").alias("spelling"))
                  .agg(F.count(F.lit(1)).alias("messages"))
                  .withColumn("folded", fold_spelling_udf("spelling")))
-    shared = (spellings.groupBy("folded").agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") >= 2).select("folded"))
-    return spellings.join(shared, "folded").select("spelling", "folded", "messages")
+    per_fold = Window.partitionBy("folded")
+    return (spellings.withColumn("n", F.count(F.lit(1)).over(per_fold)).filter(F.col("n") >= 2)
+            .select("spelling", "folded", "messages"))
 
 
 def totals_consistency_check(decoded: DataFrame) -> DataFrame:
@@ -132,9 +133,9 @@ def customer_id_variants(latest: DataFrame) -> DataFrame:
     ids = (latest.filter(F.col("customer_id").isNotNull())
            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("transactions"))
            .withColumn("folded", fold_spelling_udf("customer_id")))
-    shared = (ids.groupBy("folded").agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") >= 2).select("folded"))
-    return ids.join(shared, "folded").select("customer_id", "folded", "transactions")
+    per_fold = Window.partitionBy("folded")
+    return (ids.withColumn("n", F.count(F.lit(1)).over(per_fold)).filter(F.col("n") >= 2)
+            .select("customer_id", "folded", "transactions"))
 
 
 def restated_transactions(decoded: DataFrame) -> DataFrame:
