@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import decontamination, language, packing, quality_rules, sharding, simhash
+from kassa.llm import context_trees, decontamination, language, packing, quality_rules, sharding, simhash
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
@@ -35,6 +35,13 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document its probability under context trees and under word counts; a seventh is held out of learning."""
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    scored = context_trees.score_texts(table(spark, sf_dir, "documents"), learn=~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document its fingerprint and the smallest id of its group of near-duplicates."""
     return simhash.near_duplicates(table(spark, sf_dir, "documents"), shingle=3, max_distance=2)
