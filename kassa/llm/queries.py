@@ -7,12 +7,15 @@ in place of texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import context_trees, decontamination, language, packing, quality_rules, sharding, simhash
+from kassa.llm import chat, context_trees, decontamination, language, main_text, packing, quality_rules, sharding, simhash, web_archive
+from kassa.session import scratch_path
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
@@ -27,6 +30,42 @@ def remainder(doc_id: Column, parts: int) -> Column:
     return F.crc32(doc_id.cast("string")) % parts
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation digests of its turns, and of what its loss mask covers, as read back from the formatted text."""
+    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    def read_back(formatted: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, covered in zip(formatted, spans):
+            turns = chat.parse(text)
+            loss = "".join(chat.unescape(text[s["start"]:s["end"]]) for s in covered)
+            rows.append((len(turns), hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
+                         len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(text)))
+        return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    formatted = chat.format_conversations(turns, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return formatted.select("conv_id", read_back("formatted", "loss_spans").alias("r")).select("conv_id", "r.*")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page the text of its article."""
+    pages = table(spark, sf_dir, "pages")
+    return (pages.select("page_id", "url", main_text.extract_main_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page its record in a web archive, in the order of URLs and captures.
+
+    The pages carry no capture time; they count as captured one a second in the order of their ids.
+    """
+    pages = table(spark, sf_dir, "pages").select(
+        "page_id", "url", F.timestamp_seconds(F.col("page_id") + 1_704_067_200).alias("captured"), F.col("html").alias("payload"))
+    path = scratch_path(spark, "archive")
+    capture = web_archive.write_archives(pages, path)
+    return web_archive.capture_histories(web_archive.read_archives(spark, path, capture)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
+
+
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document how many words lie in passages of the benchmark, and which items those come from."""
     found = decontamination.find_contamination(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
