@@ -79,7 +79,10 @@ def read_archives(spark: SparkSession, path: str, capture: str) -> DataFrame:
     head = F.substring_index("value", 2 * BREAK, 1)
     block = F.expr(r"substring(value, char_length(head) + 5, char_length(value) - char_length(head) - 8)")
     http = F.substring_index("block", 2 * BREAK, 1)
-    field = lambda name, text="head": F.regexp_extract(text, rf"(?m)^{name}: (.*?)\r?$", 1)
+
+    def field(name: str, text: str = "head") -> Column:
+        return F.regexp_extract(text, rf"(?m)^{name}: (.*?)\r?$", 1)
+
     response = F.col("record_type") == "response"
     return (lines.select("value", head.alias("head"), F.input_file_name().alias("run"))
             .select("head", "run", block.alias("block"))
@@ -90,7 +93,7 @@ def read_archives(spark: SparkSession, path: str, capture: str) -> DataFrame:
                     F.expr(r"try_cast(regexp_extract(head, 'WARC-Refers-To: <urn:page:(-?[0-9]+)>', 1) as bigint)").alias("refers_to"),
                     F.when(response, F.col("body")).alias("payload"),
                     F.when(response, F.octet_length("body").cast("long")).otherwise(field("Content-Length", "http").try_cast("long")).alias("payload_bytes"),
-                    F.when(response, payload_digest(F.col("body"))).otherwise(field("WARC-Payload-Digest: sha1")).alias("payload_digest"), "run"))
+                    F.when(response, payload_digest(F.col("body"))).otherwise(F.substring_index(field("WARC-Payload-Digest"), ":", -1)).alias("payload_digest"), "run"))
 
 
 def merge_runs(runs: list[list]) -> Iterator:
