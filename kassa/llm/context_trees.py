@@ -15,11 +15,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,6 +161,16 @@ class Worth:
         return self.worth[at]
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Sorted keys or small numbers as few bytes: differences, then general compression."""
+    return zstandard.compress(np.diff(values.astype(LONG), prepend=LONG(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(LONG).ravel(), dtype=LONG)
+
+
 def chunks(texts: list[bytes]) -> list[list[bytes]]:
     """The texts in groups of about ``CHUNK`` bytes."""
     out, held = [[]], 0
@@ -181,12 +195,22 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(learn, F.lit(False)).alias("learned"),
                         text_of(docs, text_col).cast("binary").alias("text"))
-    blocks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_BYTES
-    ranges = min(4096, 4 * blocks)
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("id", F.length("text")), F.lit(blocks)))
-
-    def send(table: pa.Table) -> pa.Table:
-        """The distinct strings and words of a block with their training counts, by range."""
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks of texts, each with its distinct strings and words and their training counts, by range."""
+        block, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                held.append(batch.slice(at, 256))
+                size += pa.compute.sum(pa.compute.binary_length(held[-1]["text"])).as_py()
+                if size > BLOCK_BYTES:
+                    yield describe(block, pa.Table.from_batches(held))
+                    block, held, size = block + 1, [], 0
+        if held:
+            yield describe(block, pa.Table.from_batches(held))
+
+    def describe(block: int, table: pa.Table) -> pa.RecordBatch:
         raw = [(t.lower(), w) for t, w in zip(table["text"].to_pylist(), table["learned"].to_pylist())]
         words, known, keys, counts = set(), Counter(), [], []
         for wanted in (True, False):
@@ -199,17 +223,17 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         words = list(words | known.keys())
         strings, _, n = sum_by_key(np.concatenate(keys), np.concatenate(counts))
         spelled, _, m = sum_by_key(word_keys(words), np.array([known[w] for w in words], dtype=float))
-        rows = []
+        rows = [(block, "text", 0, stored(table), None)]
         for kind, values, amounts, owner in (
                 ("string", strings, n, (strings >> LONG(8 * (DEPTH - 1))) * LONG(0x9E3779B97F4A7C15) >> LONG(32)),
                 ("word", spelled, m, spelled >> LONG(32))):
             owner = (owner % LONG(ranges)).astype(np.int64)
             order = np.argsort(owner, kind="stable")
             for part in np.split(order, np.nonzero(np.diff(owner[order]))[0] + 1) if len(order) else []:
-                rows.append((table["block"][0].as_py(), kind, int(owner[part[0]]), values[part].tobytes(), amounts[part].astype(np.int64).tobytes()))
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PART_TYPES)], PART_NAMES)
+                rows.append((block, kind, int(owner[part[0]]), packed(values[part]), packed(amounts[part])))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PART_TYPES)], PART_NAMES)
 
-    parts = texts.groupBy("block").applyInArrow(send, "block long, kind string, range int, keys binary, counts binary").checkpoint()
+    parts = texts.mapInArrow(send, "block long, kind string, range int, keys binary, counts binary").checkpoint()
     strings, words = parts.where("kind = 'string'"), parts.where("kind = 'word'")
 
     def nodes(table: pa.Table) -> pa.Table:
@@ -231,30 +255,33 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         """What each string or word is worth, for every block that asked."""
         keys, counts, asked = merged(table)
         worth = log10_probabilities(keys, counts, top) if table["kind"][0].as_py() == "string" else np.log10(counts + 1) + unseen
-        replies = [worth[np.searchsorted(keys, a)].tobytes() for a in asked]
+        kind = np.float32 if table["kind"][0].as_py() == "string" else np.float64
+        replies = [zstandard.compress(worth[np.searchsorted(keys, a)].astype(kind).tobytes(), 1) for a in asked]
         return pa.table({"block": table["block"], "kind": table["kind"], "keys": table["keys"], "worth": pa.array(replies, pa.binary())})
 
-    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = pa.ipc.open_stream(block["keys"][0].as_py()).read_all()
         tables = {}
         for kind in ("string", "word"):
             mine = answers.filter(pa.compute.equal(answers["kind"], kind))
-            keys, worth = (np.concatenate([np.frombuffer(x, t) for x in mine[c].to_pylist()]) for c, t in (("keys", LONG), ("worth", float)))
-            tables[kind] = Worth(keys, worth)
+            width = np.float32 if kind == "string" else np.float64
+            worth = [np.frombuffer(zstandard.decompress(x), width) for x in mine["worth"].to_pylist()]
+            tables[kind] = Worth(np.concatenate(list(map(unpacked, mine["keys"].to_pylist()))), np.concatenate(worth))
         raw = [t.lower() for t in docs["text"].to_pylist()]
         spelled = list({w for t in raw for w in t.split()} | {b""})
         value = dict(zip(spelled, tables["word"].of(word_keys(spelled)).tolist()))
         rows = []
         for t in raw:
             drawn = np.fromiter(map(value.__getitem__, [*t.split(), b""]), dtype=float)
-            own = sum(tables["string"].of(part).sum() for part in np.array_split(strings_of(t), len(t) // CHUNK + 1))
+            own = sum(tables["string"].of(part).sum(dtype=float) for part in np.array_split(strings_of(t), len(t) // CHUNK + 1))
             rows.append((len(drawn), int((drawn > unseen + 0.1).sum()), float(drawn.sum()), float(own)))
         n, k, base, own = zip(*rows)
         return pa.table({"id": docs["id"], "learned": docs["learned"], "n_tokens": n, "n_known": k,
                          "train_tokens": [tokens] * len(n), "base_score": base, "score": own})
 
-    answers = parts.groupBy("kind", "range").applyInArrow(answer, "block long, kind string, keys binary, worth binary")
+    answers = strings.union(words).groupBy("kind", "range").applyInArrow(answer, "block long, kind string, keys binary, worth binary")
     kind = docs.schema[id_col].dataType.simpleString()
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return parts.where("kind = 'text'").select("block", "keys").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     ).withColumnRenamed("id", id_col)
 
@@ -263,9 +290,17 @@ PART_NAMES = ["block", "kind", "range", "keys", "counts"]
 PART_TYPES = [pa.int64(), pa.string(), pa.int32(), pa.binary(), pa.binary()]
 
 
+def stored(table: pa.Table) -> bytes:
+    """The table as compressed bytes."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table.combine_chunks())
+    return out.getvalue().to_pybytes()
+
+
 def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct keys of a range, their counts over all blocks, and the keys of each block."""
-    asked = [np.frombuffer(x, LONG) for x in table["keys"].to_pylist()]
-    counts = [np.frombuffer(x, np.int64) for x in table["counts"].to_pylist()]
+    asked = list(map(unpacked, table["keys"].to_pylist()))
+    counts = list(map(unpacked, table["counts"].to_pylist()))
     keys, _, total = sum_by_key(np.concatenate(asked), np.concatenate(counts))
     return keys, total, asked

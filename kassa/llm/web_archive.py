@@ -62,7 +62,7 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 0) -> st
     ]
     head = F.concat_ws(BREAK, F.lit(begin(capture)[:-2]), *[F.concat(F.lit(f"{name}: "), value) for name, value in fields])
     (found.sortWithinPartitions(url_key(F.col("url")), "captured", "page_id")
-     .select(F.concat(head, F.lit(2 * BREAK), block).alias("value")).write.text(path, lineSep=2 * BREAK))
+     .select(F.concat(head, F.lit(2 * BREAK), block).alias("value")).write.text(path, compression="gzip", lineSep=2 * BREAK))
     return capture
 
 
