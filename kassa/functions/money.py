@@ -15,23 +15,25 @@ from pyspark.sql import functions as F
 AMOUNT_DECIMAL = "decimal(28,6)"
 
 
-def as_decimal(amount: Column | str) -> Column:
-    c = F.col(amount) if isinstance(amount, str) else amount
-    return c.cast(AMOUNT_DECIMAL)
+def _column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """Sum of amounts computed exactly, returned as a double."""
-    return F.sum(as_decimal(amount)).cast("double")
+def as_decimal(amount: Column | str) -> Column:
+    """The amount as an exact decimal; null if it has too many digits or is not a number."""
+    return _column(amount).try_cast(AMOUNT_DECIMAL)
 
 
-def decimal_sum(amount: Column | str) -> Column:
-    """Sum of amounts as an exact decimal, for further exact arithmetic."""
-    return F.sum(as_decimal(amount))
+def exact_sum(amount: Column | str) -> Column:
+    """Sum of amounts as a double: exact over all that fit the decimal type, plus the double sum of the rest."""
+    value, decimal = _column(amount).cast("double"), as_decimal(amount)
+    fits = F.coalesce(decimal.cast("double") == value, F.lit(False))
+    exact, rest = F.sum(F.when(fits, decimal)).cast("double"), F.sum(F.when(~fits, value))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
 def line_total(price: Column | str, quantity: Column | str) -> Column:
     """Price times quantity on the decimal values, rounded to cents, halves away from zero."""
     p = F.col(price) if isinstance(price, str) else price
     q = F.col(quantity) if isinstance(quantity, str) else quantity
-    return F.round(p.cast(AMOUNT_DECIMAL) * q.cast("decimal(12,0)"), 2)
+    return F.round(as_decimal(p) * q.cast("decimal(12,0)"), 2)

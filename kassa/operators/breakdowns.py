@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.functions.money import decimal_sum, exact_sum
+from kassa.functions.money import exact_sum
 
 
 def _day():
@@ -74,7 +74,7 @@ def top_customers_per_month(latest: DataFrame, k: int = 10, spread: int = 64) ->
     """
     per_customer = (latest.filter(F.col("customer_id").isNotNull())
                     .groupBy(*_year_month(), "customer_id")
-                    .agg(decimal_sum("total_amount").alias("total")))
+                    .agg(exact_sum("total_amount").alias("total")))
     # Spark orders strings by their UTF-8 bytes, which is the binary order asked for.
     order = [F.col("total").desc(), F.col("customer_id").asc()]
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(spread))
@@ -96,15 +96,15 @@ def daily_active_customers(latest: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("transactions")))
 
 
-def approx_daily_customers(latest: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per day from a HyperLogLog++ sketch.
+def approx_daily_customers(latest: DataFrame, precision: int = 13) -> DataFrame:
+    """Distinct customers per day from a HyperLogLog sketch of ``2 ** precision`` registers.
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps
-    every day within 5% of the exact count with a wide margin. Sketches merge
-    map-side, so the cost is one small state per day and task.
+    The default has a standard error near 1%, which keeps every day within 5%
+    of the exact count with a wide margin. Sketches merge map-side, so the cost
+    is one small state per day and task.
     """
     return (latest.groupBy(_day())
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint")
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(precision))), F.lit(0)).cast("bigint")
                  .alias("customers_estimate")))
 
 

@@ -49,9 +49,20 @@ def _string(f: str) -> str:
     return f"try_variant_get(`_f_{f}`, '$', 'string')"
 
 
+#: Numeric text: a decimal number with optional sign, exponent and white space around it.
+NUMBER_TEXT = r"'^[ \\t\\n\\r]*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?[ \\t\\n\\r]*$'"
+
+
+def _text(f: str) -> str:
+    """A string field; a number becomes the text it was sent as, which the variant's own text may shorten."""
+    sent = rf"""regexp_extract({VALUE_TEXT}, '(?s).*"{f}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)"""
+    return (f"CASE WHEN `_t_{f}` IN ('BIGINT', 'DOUBLE', 'FLOAT') OR startswith(`_t_{f}`, 'DECIMAL') "
+            f"THEN coalesce(nullif({sent}, ''), {_string(f)}) ELSE {_string(f)} END")
+
+
 def _number(f: str) -> str:
     return (f"CASE WHEN {_is_null(f)} THEN CAST(0 AS DOUBLE) "
-            f"WHEN `_t_{f}` = 'STRING' THEN try_cast({_string(f)} AS DOUBLE) "
+            f"WHEN `_t_{f}` = 'STRING' THEN CASE WHEN {_string(f)} RLIKE {NUMBER_TEXT} THEN try_cast({_string(f)} AS DOUBLE) END "
             f"WHEN `_t_{f}` = 'BOOLEAN' THEN CAST(NULL AS DOUBLE) "
             f"ELSE try_variant_get(`_f_{f}`, '$', 'double') END")
 
@@ -70,18 +81,24 @@ def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING,
     """
     if date_reading not in (DECIMAL_READING, MILLIS_READING):
         raise ValueError(f"unknown date reading {date_reading!r}")
+    # Of a repeated field the last value counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = S.PAYLOAD_FIELDS
     base = messages.selectExpr(
         *(["key"] if with_key else []), "partition", "offset", "timestamp",
         f"CAST(value AS STRING) AS {VALUE_TEXT}",
         "value IS NULL AS _value_null",
         "CASE WHEN value IS NULL THEN TRUE ELSE is_valid_utf8(CAST(value AS STRING)) END AS _utf8")
-    parsed = base.selectExpr("*", f"try_parse_json({VALUE_TEXT}) AS _v")
+    # A JSON parser stops after the first value. Inside an array, text after it either breaks the
+    # array or adds elements, so exactly the value and the closing mark may come out.
+    parsed = base.selectExpr("*", f"try_parse_json(concat('[', {VALUE_TEXT}, ',0]')) AS _list")
+    parsed = parsed.selectExpr("*", "try_variant_get(_list, '$', 'array<variant>') AS _items")
+    parsed = parsed.selectExpr("*", "CASE WHEN size(_items) = 2 THEN _items[0] END AS _v")
     parsed = parsed.selectExpr("*", "try_variant_get(_v, '$', 'map<string,variant>') AS _obj")
     parsed = parsed.selectExpr("*", *[f"_obj[{sql_string(f)}] AS `_f_{f}`" for f in fields])
     typed = parsed.selectExpr("*", *[f"schema_of_variant(`_f_{f}`) AS `_t_{f}`" for f in fields])
 
-    values = {f: _string(f) for f in S.STRING_FIELDS}
+    values = {f: _text(f) for f in S.STRING_FIELDS}
     values.update({f: _number(f) for f in S.DOUBLE_FIELDS})
     values["productQuantity"] = f"try_cast({_number('productQuantity')} AS INT)"
     values["transactionDate"] = _string("transactionDate")

@@ -44,9 +44,11 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     ``changes`` must hold one row per key. Target rows with other keys pass
     unchanged. Applying the same changes again yields the same table.
     """
-    changes = changes.select(*target.columns)
-    kept = target.join(changes.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(changes)
+    values = [c for c in target.columns if c not in keys]
+    changed = changes.select(*keys, F.struct(*values).alias("_changed"), F.lit(True).alias("_is_changed"))
+    merged = target.join(changed, list(keys), "full_outer")
+    return merged.select(*[F.when(F.col("_is_changed"), F.col("_changed")[c]).otherwise(F.col(c)).alias(c) if c in values else c
+                           for c in target.columns])
 
 
 def upsert_transactions(stored: DataFrame, decoded: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def total_amount_mismatches(decoded: DataFrame) -> DataFrame:
     """Decoded messages whose sent total differs from price times quantity to the cent."""
     expected = line_total("product_price", "product_quantity")
     sent = as_decimal("total_amount")
-    return (decoded.filter(sent != expected)
+    return (decoded.filter(~sent.eqNullSafe(expected) | sent.isNull())
             .select("partition", "offset", "transaction_id", "product_price", "product_quantity",
                     "total_amount", F.round(sent - expected, 2).cast("double").alias("difference")))
 
@@ -85,13 +85,11 @@ def category_spelling_variants(decoded: DataFrame) -> DataFrame:
 def totals_consistency_check(decoded: DataFrame) -> DataFrame:
     """One row: the money held by the category, day and month totals against the messages.
 
-    All four sums are exact decimals. The day and month totals are rolled up
-    from the category-day aggregate, which Spark computes once and reuses.
+    Each level is summed from the messages by the function that makes its
+    table, so a fault in one of them shows. Sums of the totals are exact decimals.
     """
-    cat = totals.category_day(decoded)
-    day = cat.groupBy("transaction_date").agg(F.sum("total_sales").alias("total_sales"))
-    month = (day.groupBy(F.year("transaction_date").alias("y"), F.month("transaction_date").alias("m"))
-             .agg(F.sum("total_sales").alias("total_sales")))
+    cat, day, month = (make(decoded).withColumn("total_sales", as_decimal("total_sales"))
+                       for make in (totals.sales_per_category, totals.sales_per_day, totals.sales_per_month))
     msg = decoded.agg(F.sum(as_decimal("total_amount")).alias("t"), F.lit(0).cast("bigint").alias("n"))
 
     def summary(df: DataFrame, label: str) -> DataFrame:

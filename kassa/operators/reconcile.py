@@ -55,7 +55,7 @@ def reconcile_index_with_table(stored: DataFrame, index_docs: DataFrame) -> Data
     ``missing_document``: a stored id with no document; ``orphan_document``: a
     document with no stored row; ``stale_document``: the document's fields
     differ from the row. Document dates hold milliseconds printed behind three
-    zeros, so dates compare to the millisecond; numbers compare as doubles and
+    zeros, or a plain fraction; a date agrees if either reading does to the millisecond; numbers compare as doubles and
     null equals null.
     """
     docs = index_docs.select(F.col("id"), F.from_json("source", DOCUMENT_SCHEMA).alias("d"),
@@ -63,6 +63,7 @@ def reconcile_index_with_table(stored: DataFrame, index_docs: DataFrame) -> Data
     rows = stored.select(F.col("transaction_id").alias("id"), *S.TXN_COLUMNS, F.lit(True).alias("_row"))
     j = rows.join(docs, "id", "full_outer")
     doc_time = timefmt.parse_wire_time("d.transactionDate", fraction_as_millis=True)
+    written_time = timefmt.parse_wire_time("d.transactionDate", fraction_as_millis=False)
     row_time = F.date_trunc("millisecond", F.col("transaction_date")).cast("timestamp_ntz")
     same = [
         F.col("d.transactionId").eqNullSafe(F.col("transaction_id")),
@@ -74,7 +75,8 @@ def reconcile_index_with_table(stored: DataFrame, index_docs: DataFrame) -> Data
         F.col("d.totalAmount").eqNullSafe(F.col("total_amount")),
         F.col("d.currency").eqNullSafe(F.col("currency")),
         F.col("d.customerId").eqNullSafe(F.col("customer_id")),
-        doc_time.eqNullSafe(row_time),
+        doc_time.eqNullSafe(row_time) | F.coalesce(
+            F.date_trunc("millisecond", written_time).cast("timestamp_ntz") == row_time, F.lit(False)),
         F.col("d.payMethod").eqNullSafe(F.col("pay_method")),
     ]
     agree = F.col("d").isNotNull()

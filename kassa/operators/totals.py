@@ -19,23 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa import schema as S
-from kassa.functions.money import decimal_sum, exact_sum
+from kassa.functions.money import exact_sum
 
 
 def _arrival() -> Column:
     return F.struct(*[F.col(c) for c in S.ARRIVAL_ORDER])
 
 
-def category_day(decoded: DataFrame) -> DataFrame:
-    """Decimal totals per (calendar date, category); internal, for exact re-aggregation."""
-    return (decoded.groupBy(F.to_date("transaction_date").alias("transaction_date"),
-                            F.col("product_name").alias("category"))
-            .agg(decimal_sum("total_amount").alias("total_sales")))
-
-
 def sales_per_category(decoded: DataFrame) -> DataFrame:
     """Total sales per (calendar date of the transaction, category)."""
-    return category_day(decoded).withColumn("total_sales", F.col("total_sales").cast("double"))
+    return (decoded.groupBy(F.to_date("transaction_date").alias("transaction_date"),
+                            F.col("product_name").alias("category"))
+            .agg(exact_sum("total_amount").alias("total_sales")))
 
 
 def sales_per_day(decoded: DataFrame) -> DataFrame:
@@ -71,7 +66,7 @@ def sales_per_day_as_written(decoded: DataFrame) -> DataFrame:
     overwrites leaves each day holding the group whose last arrival is latest.
     """
     groups = (decoded.groupBy(millisecond_key(F.col("transaction_date")).alias("ms"))
-              .agg(decimal_sum("total_amount").alias("total"),
+              .agg(exact_sum("total_amount").alias("total"),
                    F.max(_arrival()).alias("last_arrival")))
     return (groups.groupBy(F.to_date("ms").alias("transaction_date"))
             .agg(F.max_by("total", "last_arrival").cast("double").alias("total_sales")))

@@ -31,9 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root
     if sc.getCheckpointDir() is None:
-        # Unset: fall back to the warehouse folder, which a cluster keeps on
-        # shared storage; later calls then agree through the context.
-        sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+        # Unset: a path without a scheme lies on the cluster's default file system.
+        sc.setCheckpointDir("/tmp/kassa/checkpoints")
     return sc.getCheckpointDir()
 
 

@@ -21,23 +21,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer splits than the cluster has cores.
+def read_messages(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """The retained topic: key, value, topic, partition, offset, timestamp, timestamp_type.
 
-    Decoding is CPU-bound. A large topic dump has far more splits than cores
-    and is left alone; a small one (few files or row groups) would otherwise
-    leave most cores idle, so it is dealt round-robin to
-    ``spark.default.parallelism`` partitions.
+    ``partitions`` deals the messages out anew before they are decoded, for a
+    small topic in fewer files than there are cores; by default the scan's own splits stay.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The retained topic: key, value, topic, partition, offset, timestamp, timestamp_type."""
-    return spread(read_table(spark, tables_dir, MESSAGES))
+    messages = read_table(spark, tables_dir, MESSAGES)
+    return messages.repartition(partitions) if partitions else messages
 
 
 def read_stored_txns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kassa import schema as S
-from kassa.functions.money import decimal_sum
+from kassa.functions.money import exact_sum
 from kassa.operators import decode
 from kassa.operators.totals import millisecond_key
 from kassa.session import shuffle_partitions, state_partitions
@@ -32,7 +32,7 @@ def _arrival() -> Column:
 def running_aggregate(decoded: DataFrame, grain: str, as_written: bool = False) -> DataFrame:
     """The streaming aggregate behind one totals table."""
     ts = F.col("transaction_date")
-    amount = decimal_sum("total_amount").cast("double").alias("total_sales")
+    amount = exact_sum("total_amount").alias("total_sales")
     if not as_written:
         if grain == CATEGORY:
             return decoded.groupBy(F.to_date(ts).alias("transaction_date"),

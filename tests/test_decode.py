@@ -98,6 +98,12 @@ EDGE_CASES = [
     (_variant(transactionDate="2024-01-01 00:00:00.1234567"), "reject"),
     (_variant(transactionDate="2023-12-31 23:59:00.123456"), "ok"),
     (b"\xff\xfe{}", "reject"),
+    (GOOD + " xyz", "reject"),
+    (GOOD + GOOD, "reject"),
+    (GOOD + "}", "reject"),
+    ("null x", "reject"),
+    *[(_variant(totalAmount=text), "reject") for text in ("NaN", "Infinity", "inf", "5d", "5f")],
+    (GOOD.replace('"currency": "USD"', '"currency": "EUR", "currency": "USD"'), "ok"),
 ]
 
 
@@ -134,3 +140,16 @@ def test_fail_mode_raises_on_reject(spark):
     with pytest.raises(Exception, match="rejected message"):
         D.decode_transactions(m).collect()
     assert D.decode_transactions(_messages(spark, [GOOD, "null"])).count() == 1
+
+
+def test_numbers_sent_as_ids_keep_their_text(spark):
+    ids = ["1" * 45, "12.50", "-7"]
+    rows = D.decode_transactions(_messages(spark, [GOOD.replace('"t1"', i) for i in ids])).collect()
+    assert sorted(r["transaction_id"] for r in rows) == sorted(ids)
+
+
+def test_amounts_of_any_size_reach_the_totals(spark):
+    from kassa.operators import totals
+    sent = [_variant(totalAmount=x) for x in (1e22, 1e30, 20.0, 0.0000004)]
+    row = totals.sales_per_day(D.decode_transactions(_messages(spark, sent))).first()
+    assert row["total_sales"] == 1e22 + 1e30 + 20.0
