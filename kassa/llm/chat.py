@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from kassa.llm.tokens import TextEncoder
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 SCHEMA = "conv_id bigint, formatted string, ids array<int>, loss_mask array<boolean>, loss_spans array<struct<start:int,end:int>>"
@@ -59,6 +60,11 @@ def loss_mask(offsets: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.nd
     return inside, np.column_stack([covered[first, 0], covered[last, 1]]) if len(owners) else np.zeros((0, 2), int)
 
 
+def lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """One list per array, without a Python object per item."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), pa.array(np.concatenate(rows)))
+
+
 def format_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row per ``conv_id``: the text, its token ids, the mask, and the spans of the text under the mask.
 
@@ -67,20 +73,22 @@ def format_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     repeated turns stay, rows without a conversation id form one conversation, an empty table gives no rows.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.add_special_tokens([TURN, SAYS, END])
+        encoder = TextEncoder(tokenizer_file, control=[TURN, SAYS, END])
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                rendered = [render([(t["role"], t["text"]) for t in c]) for c in batch.column(1).to_pylist()]
-                rows = []
-                for e, (_, spans) in zip(tokenizer.encode_batch([t for t, _ in rendered], add_special_tokens=False), rendered):
-                    mask, covered = loss_mask(np.array(e.offsets).reshape(-1, 2), np.array(spans, dtype=int).reshape(-1, 2))
-                    rows.append((e.ids, mask.tolist(), [{"start": a, "end": b} for a, b in covered.tolist()]))
-                ids, masks, spans = zip(*rows)
+                texts, ids, masks, covered = [], [], [], []
+                for turns in batch.column(1).to_pylist():
+                    text, spans = render([(t["role"], t["text"]) for t in turns])
+                    tokens, offsets = encoder.encode_with_offsets(text)
+                    mask, found = loss_mask(offsets, np.array(spans, dtype=int).reshape(-1, 2))
+                    texts.append(text)
+                    ids.append(tokens.view(np.int32))
+                    masks.append(mask)
+                    covered.append([{"start": a, "end": b} for a, b in found.tolist()])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([t for t, _ in rendered]), pa.array(ids, pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.bool_())),
-                     pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
+                    [batch.column(0), pa.array(texts), lists(ids), lists(masks),
+                     pa.array(covered, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                     ["conv_id", "formatted", "ids", "loss_mask", "loss_spans"])
 
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import numpy as np
 import tiktoken
@@ -23,10 +24,11 @@ class TextEncoder:
 
     The file must hold a byte-level BPE without a normalizer whose ids rise in
     the order of its merges; then the ids are merge ranks, which a rank-based
-    encoder needs nothing else for.
+    encoder needs nothing else for. Each of the ``control`` strings is a token
+    of its own, numbered from the end of the vocabulary.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, control: Sequence[str] = ()):
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         letters, cut = byte_letters(), spec["pre_tokenizer"] or {}
@@ -35,8 +37,22 @@ class TextEncoder:
         merged = [ranks[bytes(letters[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in spec["model"]["merges"]]
         if spec["normalizer"] or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or merged != sorted(merged):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE")
-        self._encode = tiktoken.Encoding("file", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_ordinary
+        first_free = 1 + max([*spec["model"]["vocab"].values(), *[t["id"] for t in spec["added_tokens"]]])
+        numbered = {text: first_free + i for i, text in enumerate(control)}
+        core = tiktoken.Encoding("file", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=numbered)._core_bpe
+        self._encode = (lambda text: core.encode(text, set(numbered))) if control else core.encode_ordinary
+        #: Bytes of text that each id stands for.
+        self.lengths = np.zeros(first_free + len(control), dtype=np.int64)
+        for token, i in [*ranks.items(), *[(text.encode(), i) for text, i in numbered.items()]]:
+            self.lengths[i] = len(token)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the text as little-endian unsigned 32-bit integers."""
         return np.array(self._encode(text), dtype="<u4")
+
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and for each the characters where it begins and ends; tokens that share a character both hold it."""
+        ids = self.encode(text)
+        character = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)  # of each byte, counted from 1
+        ends = np.cumsum(self.lengths[ids])
+        return ids, np.column_stack([character[ends - self.lengths[ids]] - 1, character[ends - 1]])

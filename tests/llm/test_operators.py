@@ -60,6 +60,21 @@ def test_encoder_gives_the_ids_of_the_library(tokenizer_file, rows):
         assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_offsets_and_control_strings_equal_the_tokenizer(rows, tokenizer_file):
+    control = [chat.TURN, chat.SAYS, chat.END]
+    plain = Tokenizer.from_file(tokenizer_file)
+    plain.add_special_tokens(control)
+    encoder = TextEncoder(tokenizer_file, control)
+    for text in ["", *[chat.render([("user", t or ""), ("assistant", "né 日本 \U0001f9ea  ")])[0] for _, t, _ in rows]]:
+        ids, offsets = encoder.encode_with_offsets(text)
+        want = plain.encode(text, add_special_tokens=False)
+        assert ids.tolist() == want.ids
+        character = [i for i, c in enumerate(text) for _ in c.encode()]
+        ends = np.cumsum(encoder.lengths[ids]).tolist()
+        assert [tuple(o) for o in offsets] == [(character[a], character[b - 1] + 1) for a, b in zip([0, *ends], ends)]
+        assert not text or ends[-1] == len(character)
+
+
 def test_first_fit_decreasing_is_first_fit():
     rng = random.Random(1)
     for _ in range(30):
