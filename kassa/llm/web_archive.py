@@ -14,15 +14,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kassa.llm.columns import let
+
 BREAK = "\r\n"
 HTTP = f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK}Content-Length: "
 
 
 def payload_digest(payload: Column) -> Column:
     """The SHA-1 of a string or binary in base 32, five bits a letter."""
-    digits = F.sha1(payload.cast("binary"))
-    letters = [F.lpad(F.conv(F.substring(digits, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
-    return F.translate(F.concat(*letters), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    def spelled(digits: Column) -> Column:
+        letters = [F.lpad(F.conv(F.substring(digits, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
+        return F.translate(F.concat(*letters), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    return let(F.sha1(payload.cast("binary")), spelled)
 
 
 def url_key(url: Column) -> Column:
