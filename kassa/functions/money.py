@@ -24,14 +24,25 @@ def as_decimal(amount: Column | str) -> Column:
     return _column(amount).try_cast(AMOUNT_DECIMAL)
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """Sum of amounts as a double: exact over all that fit the decimal type, plus the double sum of the rest."""
+def amount_parts(amount: Column | str) -> tuple[Column, Column]:
+    """The amount as a decimal if that is exact, else as a double; the other of the two is null."""
     value, decimal = _column(amount).cast("double"), as_decimal(amount)
     fits = F.coalesce(decimal.cast("double") == value, F.lit(False))
-    exact, rest = F.sum(F.when(fits, decimal)).cast("double"), F.sum(F.when(~fits, value))
+    return F.when(fits, decimal), F.when(~fits, value)
+
+
+def joined(exact: Column, rest: Column) -> Column:
+    """One double from the sums of both parts."""
+    exact = exact.cast("double")
     return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
+def exact_sum(amount: Column | str) -> Column:
+    """Sum of amounts as a double: exact over all that fit the decimal type, plus the double sum of the rest."""
+    exact, rest = amount_parts(amount)
+    return joined(F.sum(exact), F.sum(rest))
+
+
 def line_total(price: Column | str, quantity: Column | str) -> Column:
     """Price times quantity on the decimal values, rounded to cents, halves away from zero."""
     p = F.col(price) if isinstance(price, str) else price

@@ -29,27 +29,3 @@ def fold_spelling_udf(names: pd.Series) -> pd.Series:
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def running_total_with_state(key, batches, state):
-    """Running totals of one key within a micro-batch, carried over from earlier batches.
-
-    Rows (partition, offset, timestamp, category, amount) are sorted by arrival
-    (timestamp, partition, offset); the exact decimal carry lives in the group
-    state as text, so a restart from the checkpoint resumes the same sums.
-    """
-    from decimal import Decimal
-    from itertools import accumulate
-
-    frames = list(batches)
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-    carry = Decimal(state.get[0]) if state.exists else Decimal(0)
-    sums = list(accumulate((Decimal(a) for a in pdf["amount"]), initial=carry))[1:]
-    state.update((str(sums[-1]) if sums else str(carry),))
-    yield pd.DataFrame({
-        "partition": pdf["partition"].astype("int32").to_numpy(),
-        "offset": pdf["offset"].astype("int64").to_numpy(),
-        "category": pdf["category"].to_numpy(),
-        "running_total": [float(s) for s in sums],
-    })

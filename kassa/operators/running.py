@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa import schema as S
-from kassa.functions.money import as_decimal
+from kassa.functions.money import amount_parts, joined
 from kassa.session import checkpoint_root
 
 CHUNK = "_range"
+#: Amounts that are exact decimals, and the rest as doubles.
+PARTS = ["_exact", "_rest"]
 
 
 def arrival_ranges(rows: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
@@ -50,24 +52,37 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.select(left["*"], *[right[c] for c in right.columns if c not in keys])
 
 
-def add_running_totals(ranged: DataFrame, specs: Mapping[str, Sequence[str]], amount: str,
-                       order: Sequence[str]) -> DataFrame:
-    """Add one running-total column per spec ``name -> key columns`` to range-cut rows."""
+def amount_columns(amount: Column | str) -> list[Column]:
+    return [part.alias(name) for part, name in zip(amount_parts(amount), PARTS)]
+
+
+def key_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of both parts of the amounts per key."""
+    return rows.groupBy(*keys).agg(*[F.sum(p).alias(p) for p in PARTS])
+
+
+def add_running_totals(ranged: DataFrame, specs: Mapping[str, Sequence[str]], order: Sequence[str],
+                       before: DataFrame | None = None) -> DataFrame:
+    """Add one running-total column per spec ``name -> key columns`` to range-cut rows.
+
+    ``before`` has the ``key_sums`` of rows that came before all of these; it
+    needs a single spec.
+    """
     out = ranged
     for name, keys in specs.items():
         keys = list(keys)
-        per_range = ranged.groupBy(CHUNK, *keys).agg(F.sum(amount).alias("_t"))
+        per_range = key_sums(ranged, [CHUNK, *keys])
+        if before is not None:
+            per_range = per_range.unionByName(before.withColumn(CHUNK, F.lit(-1)))
         earlier = (Window.partitionBy(*keys).orderBy(CHUNK)
                    .rowsBetween(Window.unboundedPreceding, -1))
-        carry = per_range.select(CHUNK, *keys,
-                                 F.coalesce(F.sum("_t").over(earlier), F.lit(0))
-                                 .alias(f"_carry_{name}"))
+        carry = per_range.select(CHUNK, *keys, *[F.sum(p).over(earlier).alias(f"_carry{p}") for p in PARTS])
         local_w = (Window.partitionBy(CHUNK, *keys).orderBy(*order)
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = out.withColumn(f"_local_{name}", F.sum(amount).over(local_w))
+        out = out.withColumns({f"_local{p}": F.sum(p).over(local_w) for p in PARTS})
         out = _null_safe_join(out, carry, [CHUNK, *keys])
-        out = out.withColumn(name, (F.col(f"_carry_{name}") + F.col(f"_local_{name}"))
-                             .cast("double")).drop(f"_carry_{name}", f"_local_{name}")
+        sums = [F.coalesce(F.col(f"_carry{p}") + F.col(f"_local{p}"), f"_carry{p}", f"_local{p}") for p in PARTS]
+        out = out.withColumn(name, joined(*sums)).drop(*[f"{side}{p}" for side in ("_carry", "_local") for p in PARTS])
     return out
 
 
@@ -80,10 +95,10 @@ def running_totals(rows: DataFrame, keys: Mapping[str, Column], amount: Column,
     order columns, the key columns, and ``running_<name>`` per key.
     """
     narrow = rows.select(*order, *[e.alias(k) for k, e in keys.items()],
-                         as_decimal(amount).alias("_amount"))
+                         *amount_columns(amount))
     ranged = arrival_ranges(narrow, order, ranges)
     specs = {f"running_{k}": [k] for k in keys}
-    return add_running_totals(ranged, specs, "_amount", order).drop("_amount", CHUNK)
+    return add_running_totals(ranged, specs, order).drop(*PARTS, CHUNK)
 
 
 def running_sales_by_category(decoded: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -102,9 +117,9 @@ def running_sales_by_day(decoded: DataFrame, ranges: int | None = None) -> DataF
 def running_sales_by_month(decoded: DataFrame, ranges: int | None = None) -> DataFrame:
     narrow = decoded.select(*S.ARRIVAL_ORDER, F.year("transaction_date").alias("year"),
                             F.month("transaction_date").alias("month"),
-                            as_decimal("total_amount").alias("_amount"))
+                            *amount_columns("total_amount"))
     ranged = arrival_ranges(narrow, S.ARRIVAL_ORDER, ranges)
-    r = add_running_totals(ranged, {"running_total": ["year", "month"]}, "_amount", S.ARRIVAL_ORDER)
+    r = add_running_totals(ranged, {"running_total": ["year", "month"]}, S.ARRIVAL_ORDER)
     return r.select("partition", "offset", "year", "month", "running_total")
 
 
@@ -124,7 +139,7 @@ def running_sales_as_written(decoded_as_written: DataFrame, ranges: int | None =
         F.date_trunc("millisecond", ts).cast("timestamp_ntz").alias("_ms"),
         (F.year(ts) + F.month(ts)).alias("_ym"),
         F.year(ts).alias("_y"), F.month(ts).alias("_m"),
-        as_decimal("total_amount").alias("_amount"))
+        *amount_columns("total_amount"))
     ranged = arrival_ranges(narrow, S.ARRIVAL_ORDER, ranges)
     arrival = F.struct(*S.ARRIVAL_ORDER)
     cat_label = ranged.groupBy("category").agg(F.min_by("_date", arrival).alias("category_date"))
@@ -132,7 +147,7 @@ def running_sales_as_written(decoded_as_written: DataFrame, ranges: int | None =
                                                             F.col("_m").alias("month_month")),
                                                    arrival).alias("_l"))
     specs = {"category_running": ["category"], "day_running": ["_ms"], "month_running": ["_ym"]}
-    r = add_running_totals(ranged, specs, "_amount", S.ARRIVAL_ORDER)
+    r = add_running_totals(ranged, specs, S.ARRIVAL_ORDER)
     r = _null_safe_join(r, cat_label, ["category"])
     r = _null_safe_join(r, ym_label, ["_ym"])
     return r.select("partition", "offset", "category", "category_date", "category_running",

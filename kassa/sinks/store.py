@@ -5,7 +5,7 @@ micro-batch that wrote to it, the upserted rows under ``changes/batch=<id>/``.
 Writing a batch replaces that batch's folder, so a replayed batch leaves the
 store as it was. Reading merges on read: the latest change per change key is
 upserted onto the base. Appends stay proportional to the batch, never to the
-table; :meth:`KeyedStore.compact` folds the changes into a new base.
+table; :meth:`KeyedStore.compact` folds them into one change per key.
 
 Two orders pick the latest change. Totals are absolute running values, so the
 latest batch wins. Transactions and documents carry their message's arrival
@@ -26,6 +26,8 @@ from kassa.operators.latest import upsert
 
 BATCH = "_batch"
 ARRIVAL = "_arrival"
+#: How many writes a change stands for.
+WRITES = "_writes"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -94,7 +96,7 @@ class KeyedStore:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert one batch: one row per change key, plus ``_arrival`` when ordered by arrival."""
         cols = self.change_columns + ([ARRIVAL] if self.by_arrival else [])
-        (rows.select(*cols).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        (rows.select(*cols).withColumns({BATCH: F.lit(batch_id).cast("bigint"), WRITES: F.lit(1).cast("bigint")})
          .write.mode("overwrite").parquet(f"{self.changes_path}/batch={batch_id}"))
 
     def changes(self) -> DataFrame:
@@ -107,10 +109,11 @@ class KeyedStore:
         return F.col(BATCH)
 
     def latest_changes(self) -> DataFrame:
-        values = [c for c in self.change_columns if c not in self.change_keys]
+        """The latest change of every change key, with its place in the order and the number of writes."""
+        values = [c for c in self.change_columns if c not in self.change_keys] + [BATCH] + ([ARRIVAL] if self.by_arrival else [])
         latest = self.changes().groupBy(*self.change_keys).agg(
-            F.max_by(F.struct(*values), self.order()).alias("_v"))
-        return latest.select(*self.change_keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+            F.max_by(F.struct(*values), self.order()).alias("_v"), F.sum(WRITES).alias(WRITES))
+        return latest.select(*self.change_keys, *[F.col(f"_v.{c}").alias(c) for c in values], WRITES)
 
     def read(self) -> DataFrame:
         """Current contents: the base with the latest change of every key upserted onto it."""
@@ -123,10 +126,18 @@ class KeyedStore:
         return upsert(base, rows.select(*self.columns), self.keys)
 
     def compact(self, folder: str) -> "KeyedStore":
-        """Write the current contents as the base of a new store at ``folder``."""
+        """Write a new store at ``folder`` that holds the same with one change per key.
+
+        Changes keep their place in the order and the store its checkpoint, so
+        the stream goes on with the new store where it stopped.
+        """
         fresh = KeyedStore(self.spark, folder, self.columns, self.keys, self.by_arrival,
                            self.change_keys, self.change_columns, self.reduce)
-        self.read().write.mode("overwrite").parquet(fresh.base_path)
+        self.spark.read.parquet(self.base_path).write.parquet(fresh.base_path)
+        if self.has_changes():
+            self.latest_changes().write.parquet(f"{fresh.changes_path}/batch=-1")
+        if path_exists(self.spark, f"{self.path}/_checkpoint"):
+            write_json(self.spark, f"{fresh.path}/_checkpoint", read_json(self.spark, f"{self.path}/_checkpoint"))
         return fresh
 
     # A store remembers the stream checkpoint that keeps it, so a restart that

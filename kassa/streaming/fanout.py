@@ -17,7 +17,7 @@ from kassa import schema as S
 from kassa.functions.jsondoc import transaction_json
 from kassa.operators import decode, documents, latest
 from kassa.sinks import files
-from kassa.sinks.store import ARRIVAL, KeyedStore
+from kassa.sinks.store import ARRIVAL, WRITES, KeyedStore
 
 INDEX_CHANGE_COLUMNS = ["id", "index", "source"]
 
@@ -36,10 +36,7 @@ def read_index(store: KeyedStore) -> DataFrame:
     base = store.spark.read.parquet(store.base_path)
     if not store.has_changes():
         return base
-    changes = store.changes()
-    written = changes.groupBy("id").agg(
-        F.max_by(F.struct("index", "source"), store.order()).alias("_v"),
-        F.count(F.lit(1)).alias("_writes"))
+    written = store.latest_changes().select("id", F.struct("index", "source").alias("_v"), WRITES)
     j = base.join(written, "id", "full_outer")
     hit = F.col("_writes").isNotNull()
     return j.select(

@@ -1,10 +1,10 @@
 """Streaming jobs over a folder of tables.
 
-The retained topic ``txn_messages`` is published offline, in arrival order, to
-a landing folder that a file stream source reads one file per micro-batch;
-every row arrives after the stream starts. Stores start from the stored
-tables, each stream checkpoints under its own folder, and every function runs
-its stream until the topic is drained, then returns the store's contents.
+The retained topic ``txn_messages`` is read as a stream; every row arrives
+after the stream starts. Stores start from the stored tables, each stream
+checkpoints under its own folder, and every function runs its stream until the
+topic is drained, then returns the store's contents. Only the restart job cuts
+the topic into parts first, as it needs some of it to arrive between two runs.
 Working folders are fresh per run, under the session's checkpoint folder.
 """
 
@@ -20,14 +20,9 @@ from kassa.sources import tables
 from kassa.streaming import fanout, pipeline, running, totals
 from kassa.streaming.source import file_messages
 
-# The topic is published in at least this many micro-batches, each of at most
-# ROWS_PER_PART messages, so a landing file is written by one task of bounded size.
-MIN_PARTS = 4
-ROWS_PER_PART = 5_000_000
-
 
 class StreamRun:
-    """Working folders of one streaming run: staged topic, landing folder, checkpoints, stores."""
+    """Working folders of one streaming run, and a topic that arrives part by part."""
 
     def __init__(self, spark: SparkSession, name: str):
         use_utc(spark)
@@ -39,10 +34,9 @@ class StreamRun:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def stage(self, tables_dir: str, parts: int | None = None) -> list[str]:
+    def stage(self, tables_dir: str, parts: int) -> list[str]:
+        """Cut the topic into ``parts`` ranges of arrival order that ``deliver`` hands to ``source``."""
         messages = tables.read_table(self.spark, tables_dir, tables.MESSAGES)
-        if parts is None:
-            parts = max(MIN_PARTS, -(-messages.count() // ROWS_PER_PART))
         self.parts = files.stage_messages(messages, self.path("staged"), parts)
         return self.parts
 
@@ -55,6 +49,11 @@ class StreamRun:
         return file_messages(self.spark, self.landing, max_files_per_trigger=1)
 
 
+def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's table as a stream; written as a pattern, its path may name a folder or a single file."""
+    return file_messages(spark, f"{tables_dir.rstrip('/')}/{{{tables.MESSAGES}.parquet}}")
+
+
 def _drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -63,11 +62,9 @@ def _drain(query) -> None:
 
 def _totals_job(spark, tables_dir, grain, stored_name, as_written=False):
     run = StreamRun(spark, f"stream_{grain}_totals")
-    run.stage(tables_dir)
-    run.deliver()
     store = totals.totals_store(spark, run.path("store"), grain, as_written)
     store.create(tables.read_table(spark, tables_dir, stored_name))
-    _drain(totals.start_totals_stream(run.source(), store, grain, run.path("checkpoint"), as_written))
+    _drain(totals.start_totals_stream(_topic(spark, tables_dir), store, grain, run.path("checkpoint"), as_written))
     return store.read()
 
 
@@ -104,48 +101,40 @@ def stream_sales_per_month_as_written_job(spark, tables_dir):
 def stream_search_index_job(spark, tables_dir):
     """Index contents after streaming every decoded message's document into the index."""
     run = StreamRun(spark, "stream_search_index")
-    run.stage(tables_dir)
-    run.deliver()
     index = fanout.index_store(spark, run.path("index"))
     index.create(tables.read_index_docs(spark, tables_dir))
     out = fanout.FanOut(index=index, bulk_lines=run.path("bulk"))
-    _drain(fanout.start_fanout_stream(run.source(), out, run.path("checkpoint")))
+    _drain(fanout.start_fanout_stream(_topic(spark, tables_dir), out, run.path("checkpoint")))
     return fanout.read_index(index)
 
 
 def stream_console_print_job(spark, tables_dir):
     """Every decoded record printed to the console; returns the lines printed."""
     run = StreamRun(spark, "stream_console_print")
-    run.stage(tables_dir)
-    run.deliver()
     out = fanout.FanOut(console_lines=run.path("lines"), print_console=True)
-    _drain(fanout.start_fanout_stream(run.source(), out, run.path("checkpoint")))
+    _drain(fanout.start_fanout_stream(_topic(spark, tables_dir), out, run.path("checkpoint")))
     return files.read_batches(spark, run.path("lines"))
 
 
 def stream_decode_rejects_job(spark, tables_dir):
     """The quarantine of rejected messages a stream builds while it keeps running."""
     run = StreamRun(spark, "stream_decode_rejects")
-    run.stage(tables_dir)
-    run.deliver()
     out = fanout.FanOut(quarantine=run.path("quarantine"))
-    _drain(fanout.start_fanout_stream(run.source(), out, run.path("checkpoint")))
+    _drain(fanout.start_fanout_stream(_topic(spark, tables_dir), out, run.path("checkpoint")))
     return files.read_batches(spark, run.path("quarantine"))
 
 
 def stream_running_sales_by_category_job(spark, tables_dir):
-    """Per-message running category totals emitted by a stateful stream."""
+    """Per-message running category totals kept by a stream."""
     run = StreamRun(spark, "stream_running_sales")
-    run.stage(tables_dir)
-    run.deliver()
-    _drain(running.start_running_stream(run.source(), run.path("out"), run.path("checkpoint")))
-    return spark.read.parquet(run.path("out"))
+    _drain(running.start_running_stream(_topic(spark, tables_dir), run.path("out"), run.path("checkpoint")))
+    return running.read_running_totals(spark, run.path("out"))
 
 
 def stream_restart_totals_job(spark, tables_dir):
     """Day totals from a stream stopped midway and restarted from its checkpoint."""
     run = StreamRun(spark, "stream_restart_totals")
-    run.stage(tables_dir)
+    run.stage(tables_dir, parts=4)
     store = totals.totals_store(spark, run.path("store"), totals.DAY)
     store.create(spark.createDataFrame([], S.DAY_TOTALS_SCHEMA))
     checkpoint = run.path("checkpoint")
@@ -164,8 +153,6 @@ def sales_stream_job(spark, tables_dir, print_console: bool = True):
     :func:`kassa.streaming.pipeline.start_sales_job`.
     """
     run = StreamRun(spark, "sales_stream_job")
-    run.stage(tables_dir)
-    run.deliver()
     stores = pipeline.SalesStores(
         transactions=run.path("transactions"), index=run.path("index"),
         category_totals=run.path("totals_category"), day_totals=run.path("totals_day"),
@@ -178,7 +165,7 @@ def sales_stream_job(spark, tables_dir, print_console: bool = True):
         totals.DAY: tables.read_stored_day_totals(spark, tables_dir),
         totals.MONTH: tables.read_stored_month_totals(spark, tables_dir),
     }
-    queries = pipeline.start_sales_job(spark, run.source, stores, initial, run.path("checkpoints"),
+    queries = pipeline.start_sales_job(spark, lambda: _topic(spark, tables_dir), stores, initial, run.path("checkpoints"),
                                        available_now=True, print_console=print_console)
     for q in queries:
         _drain(q)

@@ -1,8 +1,9 @@
 """Per-record running totals on a stream: one output per decoded message.
 
-Each category's exact running total is carried in the group state across
-micro-batches and restarts; within a batch a category's rows are summed in
-arrival order.
+Within a micro-batch the totals are those of the batch operator, which cuts
+the messages into ranges of arrival order, so a hot category is spread over
+tasks. Every batch also leaves its sums per category, which later batches
+start from. Both are written under the batch's id: a replay overwrites them.
 """
 
 from __future__ import annotations
@@ -10,36 +11,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kassa.functions.money import as_decimal
-from kassa.functions.udfs import running_total_with_state
-from kassa.operators import decode
-from kassa.session import shuffle_partitions, state_partitions
+from kassa import schema as S
+from kassa.operators import decode, running
+from kassa.sinks.files import read_batches
 
-OUTPUT_SCHEMA = "partition int, offset bigint, category string, running_total double"
-STATE_SCHEMA = "carry string"
 
-
-def running_by_category(messages: DataFrame) -> DataFrame:
-    """The streaming DataFrame of (partition, offset, category, running_total)."""
+def write_running_batch(messages: DataFrame, batch_id: int, output: str) -> None:
+    """Write the running totals of one micro-batch, on top of the sums of all batches with smaller ids."""
     decoded = decode.decode_transactions(messages, decode.SET_ASIDE)
-    rows = decoded.select("partition", "offset", "timestamp",
-                          F.col("product_name").alias("category"),
-                          as_decimal("total_amount").cast("string").alias("amount"))
-    return rows.groupBy("category").applyInPandasWithState(
-        running_total_with_state, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def start_running_stream(messages: DataFrame, output: str, checkpoint: str,
-                         available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
-    """Append the running totals to a Parquet folder; the file sink writes each batch exactly once."""
-    writer = (running_by_category(messages).writeStream.format("parquet")
-              .option("path", output).option("checkpointLocation", checkpoint)
-              .outputMode("append").queryName("running_by_category"))
+    rows = decoded.select(*S.ARRIVAL_ORDER, F.col("product_name").alias("category"), *running.amount_columns("total_amount"))
+    ranged = running.arrival_ranges(rows, S.ARRIVAL_ORDER)
+    sums = f"{output}/sums"
+    running.key_sums(ranged, ["category"]).write.mode("overwrite").parquet(f"{sums}/batch={batch_id}")
+    earlier = messages.sparkSession.read.parquet(sums).where(F.col("batch") < batch_id)
+    totals = running.add_running_totals(ranged, {"running_total": ["category"]}, S.ARRIVAL_ORDER, running.key_sums(earlier, ["category"]))
+    (totals.select("partition", "offset", "category", "running_total")
+     .write.mode("overwrite").parquet(f"{output}/totals/batch={batch_id}"))
+
+
+def read_running_totals(spark, output: str) -> DataFrame:
+    """All running totals written so far: partition, offset, category, running_total."""
+    return read_batches(spark, f"{output}/totals")
+
+
+def start_running_stream(messages: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the running totals under ``output`` current; messages must arrive in order from batch to batch."""
+    writer = (messages.writeStream.foreachBatch(lambda df, batch_id: write_running_batch(df, batch_id, output))
+              .option("checkpointLocation", checkpoint).queryName("running_by_category"))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    spark = messages.sparkSession
-    with shuffle_partitions(spark, state_partitions(spark, partitions)):
-        return writer.start()
+    return writer.start()

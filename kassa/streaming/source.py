@@ -34,8 +34,8 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str = S.T
 def file_messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages landed as Parquet files in ``folder``; each new file is new messages.
 
-    With ``max_files_per_trigger`` a micro-batch takes at most that many files,
-    oldest first.
+    ``folder`` may also be a pattern. With ``max_files_per_trigger`` a
+    micro-batch takes at most that many files, oldest first.
     """
     reader = spark.readStream.schema(S.MESSAGE_SCHEMA)
     if max_files_per_trigger:

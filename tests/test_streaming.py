@@ -112,10 +112,26 @@ def test_compacted_store_reads_the_same(spark, sf0001, scratch_dir):
     store.write_batch(newest, 1)
     before = compare.spark_rows(store.read(), S.TXN_COLUMNS)
     compacted = store.compact(os.path.join(scratch_dir, "txns_compacted"))
-    assert not compacted.has_changes()
     assert compare.spark_rows(compacted.read(), S.TXN_COLUMNS) == before
-    compare.assert_same(before, compare.spark_rows(jobs.upsert_transactions_job(spark, sf0001),
-                                                   S.TXN_COLUMNS))
+    assert compacted.changes().count() == newest.count()
+    with pytest.raises(RuntimeError, match="is missing"):
+        compacted.bind_checkpoint(os.path.join(scratch_dir, "lost"))
+    # An older version that a later batch brings does not replace a newer one.
+    older = newest.withColumn("_arrival", F.struct((F.col("timestamp") - F.expr("interval 1 day")).alias("timestamp"), "partition", "offset"))
+    compacted.write_batch(older.withColumn("customer_id", F.lit("old")), 2)
+    assert compare.spark_rows(compacted.read(), S.TXN_COLUMNS) == before
+
+
+def test_compacted_totals_stay_bound_to_their_checkpoint(spark, sf0001, scratch_dir):
+    store = stream_totals.totals_store(spark, os.path.join(scratch_dir, "store"), stream_totals.DAY)
+    store.create(tables.read_stored_day_totals(spark, sf0001))
+    store.bind_checkpoint(os.path.join(scratch_dir, "checkpoint"))
+    store.write_batch(totals.sales_per_day(jobs.decoded(spark, sf0001)), 0)
+    compacted = store.compact(os.path.join(scratch_dir, "compacted"))
+    with pytest.raises(RuntimeError, match="is missing"):
+        compacted.bind_checkpoint(os.path.join(scratch_dir, "checkpoint"))
+    with pytest.raises(RuntimeError, match="kept by checkpoint"):
+        compacted.bind_checkpoint(os.path.join(scratch_dir, "other"))
 
 
 def test_running_totals_survive_a_restart(spark, sf0001):
@@ -128,7 +144,11 @@ def test_running_totals_survive_a_restart(spark, sf0001):
     run.deliver(1)
     stream_running.start_running_stream(run.source(), out, checkpoint).awaitTermination()
     want = jobs.running_sales_by_category_job(spark, sf0001)
-    same(spark.read.parquet(out), want, want.columns)
+    same(stream_running.read_running_totals(spark, out), want, want.columns)
+    # A replayed batch repeats its rows.
+    last = spark.read.parquet(run.parts[-1])
+    stream_running.write_running_batch(last, 3, out)
+    same(stream_running.read_running_totals(spark, out), want, want.columns)
 
 
 def test_strict_stream_stops_at_a_reject(spark, sf0001):
