@@ -2,8 +2,9 @@
 
 Every function takes a session and the folder holding the tables
 (``txn_messages``, ``stored_txns``, ``index_docs`` and the three stored totals
-tables, one Parquet file each) and returns a lazy DataFrame; nothing is
-collected. Inputs are the whole tables.
+tables, one Parquet file each) and returns a DataFrame; nothing is collected.
+Inputs are the whole tables. Jobs that keep a store write it to a new folder
+under the checkpoint folder and return what it holds.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kassa import schema as S
 from kassa.operators import breakdowns, decode, documents, latest, quality, reconcile, running, totals
-from kassa.session import use_utc
+from kassa.session import scratch_path, use_utc
+from kassa.sinks import files
 from kassa.sources import tables
 
 
@@ -30,6 +32,13 @@ def latest_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.latest_transactions(decoded(spark, tables_dir))
 
 
+def written(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write the rows as a new table and return its contents."""
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- decoding -----------------------------------------------------------------
 
 def decode_transactions_job(spark, tables_dir):
@@ -37,7 +46,10 @@ def decode_transactions_job(spark, tables_dir):
 
 
 def decode_rejects_job(spark, tables_dir):
-    return decode.decode_rejects(_messages(spark, tables_dir))
+    """The quarantine of rejected messages, as written."""
+    path = scratch_path(spark, "quarantine")
+    files.write_quarantine(decode.decode_rejects(_messages(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def decode_as_written_job(spark, tables_dir):
@@ -71,7 +83,10 @@ def line_totals_job(spark, tables_dir):
 
 
 def search_index_bulk_job(spark, tables_dir):
-    return documents.search_index_bulk(latest_decoded(spark, tables_dir))
+    """The bulk-request lines of all documents, also written as text files ready to post."""
+    bulk = written(spark, "bulk_rows", documents.search_index_bulk(latest_decoded(spark, tables_dir)))
+    files.write_bulk_lines(bulk, scratch_path(spark, "bulk_lines"))
+    return bulk
 
 
 # -- latest versions and upserts ---------------------------------------------------
@@ -81,28 +96,28 @@ def latest_transactions_job(spark, tables_dir):
 
 
 def upsert_transactions_job(spark, tables_dir):
-    return latest.upsert_transactions(tables.read_stored_txns(spark, tables_dir),
-                                      decoded(spark, tables_dir))
+    return written(spark, "transactions", latest.upsert_transactions(
+        tables.read_stored_txns(spark, tables_dir), decoded(spark, tables_dir)))
 
 
 def upsert_category_totals_job(spark, tables_dir):
     computed = totals.sales_per_category(decoded(spark, tables_dir))
-    return latest.upsert(tables.read_stored_category_totals(spark, tables_dir), computed, S.CATEGORY_KEY)
+    return written(spark, "category_totals", latest.upsert(tables.read_stored_category_totals(spark, tables_dir), computed, S.CATEGORY_KEY))
 
 
 def upsert_day_totals_job(spark, tables_dir):
     computed = totals.sales_per_day(decoded(spark, tables_dir))
-    return latest.upsert(tables.read_stored_day_totals(spark, tables_dir), computed, S.DAY_KEY)
+    return written(spark, "day_totals", latest.upsert(tables.read_stored_day_totals(spark, tables_dir), computed, S.DAY_KEY))
 
 
 def upsert_month_totals_job(spark, tables_dir):
     computed = totals.sales_per_month(decoded(spark, tables_dir))
-    return latest.upsert(tables.read_stored_month_totals(spark, tables_dir), computed, S.MONTH_KEY)
+    return written(spark, "month_totals", latest.upsert(tables.read_stored_month_totals(spark, tables_dir), computed, S.MONTH_KEY))
 
 
 def upsert_index_documents_job(spark, tables_dir):
-    return documents.upsert_index_documents(tables.read_index_docs(spark, tables_dir),
-                                            latest_decoded(spark, tables_dir))
+    return written(spark, "index", documents.upsert_index_documents(
+        tables.read_index_docs(spark, tables_dir), latest_decoded(spark, tables_dir)))
 
 
 # -- totals -------------------------------------------------------------------------
@@ -273,7 +288,6 @@ def reconcile_index_with_table_job(spark, tables_dir):
 def rebuild_sink_tables_job(spark, tables_dir):
     """Rebuild all five stores from the retained topic into a fresh folder; one summary row per store."""
     from kassa.plans import rebuild
-    from kassa.session import scratch_path
     use_utc(spark)
     paths = rebuild.rebuild_stores(spark, tables.read_messages(spark, tables_dir),
                                    tables.read_stored_txns(spark, tables_dir),
