@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from kassa.operators import latest
 from kassa.plans import jobs
+from kassa.sources import tables
 
 
 def plan_of(df) -> str:
@@ -33,13 +35,18 @@ def test_key_is_read_only_when_needed(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["running_sales_by_category", "running_sales_as_written",
-                                  "top_customers_per_month", "upsert_transactions",
-                                  "reconcile_index_with_table", "totals_consistency_check"])
+                                  "top_customers_per_month", "reconcile_index_with_table", "totals_consistency_check"])
 def test_no_pairwise_joins(spark, sf001, name):
     plan = plan_of(getattr(jobs, f"{name}_job")(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_upsert_reads_the_topic_once(spark, sf001):
+    plan = plan_of(latest.upsert_transactions(tables.read_stored_txns(spark, sf001), jobs.decoded(spark, sf001)))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert plan.count("ReadSchema: struct<value:binary") == 1
+
+
 def test_running_totals_shuffle_by_range_and_key(spark, sf001):
     plan = plan_of(jobs.running_sales_by_category_job(spark, sf001))
     assert "hashpartitioning(_range" in plan
