@@ -15,8 +15,13 @@ from kassa.session import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null, empty and letterless texts."""
+    """Drop documents whose language can't be told: null, empty and letterless texts.
+
+    If no document names its language, there is nothing to learn from, and every text with a letter stays.
+    """
     model = language.fit_languages(docs)
+    if not model.families:
+        return docs.where(language.with_letters(F.col("text")))
     return docs.where(language.language_of(F.col("text"), model)["lang"] != language.UNDETERMINED)
 
 

@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Languages by family; any other language is a family of its own.
@@ -58,6 +58,11 @@ def fit_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, step
     return w
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether there is anything to tell a language by."""
+    return any(map(str.isalpha, text or ""))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Machines by the pair of labels that they tell apart: families, or languages of one family."""
@@ -77,7 +82,7 @@ class LanguageModel:
         return best, min((1 / (1 + np.exp(-4 * m)) for m in margins[best]), default=1.0)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.families or not any(map(str.isalpha, text or "")):
+        if not self.families or not has_letter(text):
             return UNDETERMINED, 0.0
         x = features(text)
         family, sure = self.choose(sorted(self.families), x)
@@ -86,23 +91,27 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 400, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from ``labelled`` texts; ``per_language`` bounds, roughly, the rows used of each language.
+    """Learn from ``labelled`` texts: of each language up to ``per_language`` distinct ones, those with the smallest hashes.
 
-    The rows are chosen by a hash of their text. Null languages and texts are
-    passed over; without any labelled row every prediction is undetermined.
+    Null languages and texts are passed over; without any labelled row every
+    prediction is undetermined.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+    distinct = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
+    if not distinct:
         return LanguageModel({}, {})
-    share = F.element_at(F.create_map(*[F.lit(v) for n, c in counts.items() for v in (n, int(min(1.0, per_language / c) * 1e6))]), F.col("lang"))
+    # Up to these hashes lie somewhat more texts than wanted, so that only those are compared and ranked.
+    limits = {n: min((1 << 63) - 1, (2 * per_language + 50 << 64) // max(1, d) - (1 << 63)) for n, d in distinct.items()}
+    limit = F.element_at(F.create_map(*[F.lit(v) for pair in limits.items() for v in pair]), F.col("lang"))
+    by_hash = Window.partitionBy("lang").orderBy("hash", "text")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"lang": batch["lang"], "x": [features(t).tobytes() for t in batch["text"]]})
 
-    sample = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-              .mapInPandas(describe, "lang string, x binary").toPandas())
+    sample = (rows.withColumn("hash", F.xxhash64("text")).where(F.col("hash") <= limit).distinct()
+              .withColumn("rank", F.row_number().over(by_hash)).where(F.col("rank") <= per_language)
+              .select("lang", "text").mapInPandas(describe, "lang string, x binary").toPandas())
     langs, x = sample["lang"].to_numpy(), np.array([np.frombuffer(v, dtype=np.float32) for v in sample["x"]])
     known = {n: family for family, names in FAMILIES.items() for n in names.split()}
     families: dict[str, list[str]] = defaultdict(list)
@@ -125,3 +134,13 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
     return predict(text)
+
+
+def with_letters(text: Column) -> Column:
+    """Whether the text has a letter; false for null."""
+
+    @F.pandas_udf("boolean")
+    def check(texts: pd.Series) -> pd.Series:
+        return pd.Series([has_letter(t) for t in texts], dtype=bool)
+
+    return check(text)

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kassa.llm import (chat, components, context_trees, decontamination, language, main_text, packing, quality_rules, sharding,
                        simhash, web_archive)
 from kassa.llm.text_statistics import text_statistics
@@ -224,6 +225,20 @@ def test_languages_of_unseen_texts(spark, none):
     assert language.fit_languages(none.withColumn("lang", F.lit("en"))).predict("some text") == ("und", 0.0)
 
 
+def test_languages_of_any_size_are_learned(spark):
+    # Made-up texts: five million different ones, and many copies of a single one.
+    many = spark.range(5_000_000).select(F.concat(F.lit("the house on the hill "), "id").alias("text"), F.lit("en").alias("lang"))
+    copies = spark.range(50_000).select(F.lit("das Haus auf dem Hügel").alias("text"), F.lit("de").alias("lang"))
+    model = language.fit_languages(many.union(copies), per_language=4)
+    assert model.families == {"germanic": ["de", "en"]}
+    assert [model.predict(t)[0] for t in ("the house", "das Haus auf")] == ["en", "de"]
+
+
+def test_unlabelled_corpus_passes_the_language_stage(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 - 3", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
 def test_context_trees_against_direct_mixing(spark, monkeypatch):
     monkeypatch.setattr(context_trees, "DEPTH", 5)
     train, depth = b"abracadabra abra", 5
