@@ -9,6 +9,8 @@ label of the nearest block that could be told.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -30,12 +32,16 @@ het een van dat op te zijn voor met niet
 HIDDEN = frozenset("script style template noscript iframe svg math object canvas audio video head".split())
 #: Elements around menus, margins and input.
 MARGINS = frozenset("nav footer aside form menu dialog button select textarea fieldset".split())
-#: Names in class, id or role that mark such elements.
+#: Names in class, id or role that mark such elements, alone or with companions: "nav", "site-nav", but not "with-nav".
 MARGIN_NAMES = frozenset("""
 ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice alert popup modal
 newsletter subscribe signup login search sidebar nav navbar navigation menu breadcrumb breadcrumbs footer masthead comment comments
 disqus replies respond related recommended share sharing social widget pagination contentinfo complementary
 """.split())
+COMPANIONS = frozenset("""
+site page main top bottom left right primary secondary global header bar box block wrapper wrap container area section list item items
+link links form inner outer panel unit slot post posts article articles body title button buttons icon icons overlay message wp js
+""".split())
 BLOCKS = frozenset("""
 address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
 header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul
@@ -62,49 +68,136 @@ class Block:
         return True if common >= (0.1 if len(self.text) >= LONG else 0.2) else None
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The page's blocks of text in order, without what lies in hidden or marginal elements."""
-    blocks: list[Block] = []
-    parts: list[str] = []
-    linked = at = 0
-    open_tags: list[tuple[str, bool]] = []  # with each whether its content is left out
+@dataclass(eq=False)
+class Part:
+    """An article or main element, or one that is left out unless it turns out to hold the page's text."""
+
+    name: str
+    above: Part | None
+    marginal: bool
+
+
+@dataclass
+class Piece:
+    """Text between two tags; one without text ends a block."""
+
+    text: str = ""
+    linked: bool = False
+    part: Part | None = None
+
+
+def marks_margin(attributes: str) -> bool:
+    """Whether a whole name in class, id or role says that the element is marginal."""
+    names = " ".join(value.strip("\"'") for value in NAMES.findall(attributes)).lower().split()
+    return any(not words.isdisjoint(MARGIN_NAMES) and words <= MARGIN_NAMES | COMPANIONS
+               for words in (set(re.findall("[a-z]+|[^\x00-\x7f]+", name)) for name in names))
+
+
+def pieces_of(html: str) -> tuple[list[Piece], list[Part]]:
+    """The page's text in order, without what is never shown, and the parts it lies in."""
+    pieces: list[Piece] = []
+    parts: list[Part] = []
+    at = 0
+    open_tags: list[tuple[str, bool, Part | None]] = []  # with each whether it is hidden, and the part it lies in or is
     while at < len(html):
         tag = TAG.search(html, at)
         text = unescape(html[at:tag.start() if tag else len(html)])
-        if text and not (open_tags and open_tags[-1][1]):
-            parts.append(text)
-            if any(name == "a" for name, _ in open_tags):
-                linked += len(" ".join(text.split()))
+        hidden, part = open_tags[-1][1:] if open_tags else (False, None)
+        if text and not hidden:
+            pieces.append(Piece(text, any(name == "a" for name, _, _ in open_tags), part))
         name = (tag[2] or "").lower() if tag else ""
         at = tag.end() if tag else len(html)
         if name in BLOCKS or not tag:
-            if whole := " ".join("".join(parts).split()):
-                blocks.append(Block(whole, linked))
-            parts, linked = [], 0
-        elif name == "br":
-            parts.append(" ")
+            pieces.append(Piece())
+        elif name == "br" and not hidden:
+            pieces.append(Piece(" ", False, part))
         if not name or name in VOID:
             continue
         if tag[1]:
-            if any(n == name for n, _ in open_tags):
+            if any(n == name for n, _, _ in open_tags):
                 while open_tags.pop()[0] != name:
                     pass
         elif name in HIDDEN and name != "head":
             end = re.compile(f"</{re.escape(name)}", re.I).search(html, at)
             at = end.start() if end else len(html)
-            open_tags.append((name, True))
+            open_tags.append((name, True, part))
         elif not tag[0].endswith("/>"):
-            above = bool(open_tags) and open_tags[-1][1]
-            in_article = any(n in ("article", "main") for n, _ in open_tags)
-            named = set(re.split(r"[^a-z]+", " ".join(NAMES.findall(tag[3] or "")).lower())) & MARGIN_NAMES
-            out = name in MARGINS or name == "head" or (name == "header" and not in_article) or (named and name not in ("html", "body", "main"))
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
-                above = bool(open_tags) and open_tags[-1][1]
             if name == "body":
-                open_tags, above = [], False
-            open_tags.append((name, above or bool(out)))
-    return blocks
+                open_tags = []
+            hidden, part = open_tags[-1][1:] if open_tags else (False, None)
+            in_article = any(n in ("article", "main") for n, _, _ in open_tags)
+            marginal = name in MARGINS or (name == "header" and not in_article) or (
+                name not in ("html", "body", "main") and marks_margin(tag[3] or ""))
+            if marginal or name in ("article", "main"):
+                part = Part(name, part, marginal)
+                parts.append(part)
+            open_tags.append((name, hidden or name == "head", part))
+    return [*pieces, Piece()], parts
+
+
+def joined(pieces: list[Piece], out: set[Part]) -> Iterator[tuple[Block, Part | None]]:
+    """The blocks that the pieces outside of ``out`` make up, each with the part where it begins."""
+    held: list[Piece] = []
+    for piece in pieces:
+        if piece.text:
+            if piece.part not in out:
+                held.append(piece)
+        elif held:
+            if whole := " ".join("".join(p.text for p in held).split()):
+                yield Block(whole, sum(len(" ".join(p.text.split())) for p in held if p.linked)), held[0].part
+            held = []
+
+
+def left_out(pieces: list[Piece], parts: list[Part]) -> set[Part]:
+    """The marginal parts and all within them, but for those that hold an article or most of the page's running text.
+
+    An article within an article, or one less than half as long as the longest, is a comment or a teaser and saves nothing.
+    """
+    if not any(p.marginal for p in parts):
+        return set()
+    blocks = list(joined(pieces, set()))
+
+    def sums(amounts: Iterator[tuple[Part | None, int]]) -> Counter[Part | None]:
+        """The amounts that lie in each part; in none stands for the whole page."""
+        held = Counter()
+        for part, n in amounts:
+            held[part] += n
+        for p in reversed(parts):  # inner ones first
+            held[p.above] += held[p]
+        return held
+
+    unlinked = sums((part, max(0, len(block.text) - block.linked)) for block, part in blocks)
+    articles: set[Part] = set()
+    within, around = {None: False}, {None: 0}  # whether an article is around the part, and how many of the articles are
+    for p in parts:
+        if p.name in ("article", "main") and not p.marginal and unlinked[p] and not within[p.above]:
+            articles.add(p)
+        within[p] = within[p.above] or p.name == "article"
+        around[p] = around[p.above] + (p in articles)
+    longest = max((unlinked[p] for p in articles if p.name == "article"), default=0)
+    saved: set[Part | None] = {None}
+    for p in articles:
+        if p.name == "main" or 2 * unlinked[p] >= longest:
+            while p not in saved:
+                saved.add(p)
+                p = p.above
+    # Only where no article lies elsewhere can a marginal part hold most of the text.
+    if unsure := [p for p in parts if p.marginal and p not in saved and around[p] == len(articles)]:
+        running = sums((part, len(block.text)) for block, part in blocks if block.label())
+        saved.update(p for p in unsure if 2 * running[p] > running[None])
+    out: set[Part] = set()
+    for p in parts:
+        if p.above in out or (p.marginal and p not in saved):
+            out.add(p)
+    return out
+
+
+def blocks_of(html: str) -> list[Block]:
+    """The page's blocks of text in order, without what lies in hidden or marginal elements."""
+    pieces, parts = pieces_of(html)
+    return [block for block, _ in joined(pieces, left_out(pieces, parts))]
 
 
 def main_text(html: str | None) -> str:

@@ -315,6 +315,15 @@ def test_main_text_leaves_the_frame_out(spark):
     assert [r[0] for r in frame.select(main_text.extract_main_text(F.col("html"))).collect()] == [want, "", "", "", ""]
 
 
+def test_main_text_keeps_what_layout_names_surround():
+    story = "This is the story of a river that ran through the town and of those who lived on it for many years."
+    for page in (f'<div class="site has-sidebar"><p>{story}</div>', f'<article class="post no-comments"><p>{story}</article>',
+                 f'<div id="page-with-nav"><nav>Home</nav><p>{story}</div>', f"<form><div><p>{story}</div><footer>Imprint</footer></form>",
+                 f'<div class="sidebar"><article><p>{story}</article></div><div id="comments"><p>{story}</div>',
+                 f'<main><form><article><p>{story}</article></form></main><div class="related-posts"><article>Read on</article></div>'):
+        assert main_text.main_text(page) == story
+
+
 def test_archives_round_trip(spark, scratch_dir):
     payloads = ["<p>one</p>", "", None, "<p>one</p>", "WARC/1.1\r\nWARC-Type: response\r\n\r\n", "é\r\n\r\n", "<p>one</p>"]
     pages = spark.createDataFrame([(i, f"https://www.Example.org/{i % 3}#x" if i != 5 else None, p) for i, p in enumerate(payloads)],
