@@ -3,7 +3,8 @@
 A page is cut into blocks of text. Elements made for something else than
 reading go first. Of the rest, long blocks with common words and few links
 are text and blocks of links are not; what is too short to tell takes the
-label of the nearest block that could be told.
+label of the nearest block that could be told. So does a linked headline or
+paragraph of an article, unless it is one of a list of links.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -46,16 +49,22 @@ BLOCKS = frozenset("""
 address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
 header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul
 """.split())
+SINGLE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 SHORT, LONG = 70, 200
+#: So many linked headings or paragraphs in a row are a list of links.
+LIST = 3
 
 
 @dataclass
 class Block:
     text: str
     linked: int
+    #: Whether it lies in an article, and whether it is a heading or paragraph there.
+    inside: bool = False
+    single: bool = False
 
     def label(self) -> bool | None:
         """True for text, false for a list of links, none if it can't be told."""
@@ -77,13 +86,22 @@ class Part:
     marginal: bool
 
 
+class Around(NamedTuple):
+    """What the open elements say about text within them."""
+
+    hidden: bool = False
+    linked: bool = False
+    part: Part | None = None
+    inside: bool = False
+    single: bool = False
+
+
 @dataclass
 class Piece:
     """Text between two tags; one without text ends a block."""
 
     text: str = ""
-    linked: bool = False
-    part: Part | None = None
+    around: Around | None = None
 
 
 def marks_margin(attributes: str) -> bool:
@@ -98,42 +116,43 @@ def pieces_of(html: str) -> tuple[list[Piece], list[Part]]:
     pieces: list[Piece] = []
     parts: list[Part] = []
     at = 0
-    open_tags: list[tuple[str, bool, Part | None]] = []  # with each whether it is hidden, and the part it lies in or is
+    open_tags: list[tuple[str, Around]] = []
     while at < len(html):
         tag = TAG.search(html, at)
         text = unescape(html[at:tag.start() if tag else len(html)])
-        hidden, part = open_tags[-1][1:] if open_tags else (False, None)
-        if text and not hidden:
-            pieces.append(Piece(text, any(name == "a" for name, _, _ in open_tags), part))
+        around = open_tags[-1][1] if open_tags else Around()
+        if text and not around.hidden:
+            pieces.append(Piece(text, around))
         name = (tag[2] or "").lower() if tag else ""
         at = tag.end() if tag else len(html)
         if name in BLOCKS or not tag:
             pieces.append(Piece())
-        elif name == "br" and not hidden:
-            pieces.append(Piece(" ", False, part))
+        elif name == "br" and not around.hidden:
+            pieces.append(Piece(" ", around))
         if not name or name in VOID:
             continue
         if tag[1]:
-            if any(n == name for n, _, _ in open_tags):
+            if any(n == name for n, _ in open_tags):
                 while open_tags.pop()[0] != name:
                     pass
         elif name in HIDDEN and name != "head":
             end = re.compile(f"</{re.escape(name)}", re.I).search(html, at)
             at = end.start() if end else len(html)
-            open_tags.append((name, True, part))
+            open_tags.append((name, around._replace(hidden=True)))
         elif not tag[0].endswith("/>"):
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
             if name == "body":
                 open_tags = []
-            hidden, part = open_tags[-1][1:] if open_tags else (False, None)
-            in_article = any(n in ("article", "main") for n, _, _ in open_tags)
-            marginal = name in MARGINS or (name == "header" and not in_article) or (
+            hidden, linked, part, inside, single = open_tags[-1][1] if open_tags else Around()
+            marginal = name in MARGINS or (name == "header" and not inside) or (
                 name not in ("html", "body", "main") and marks_margin(tag[3] or ""))
             if marginal or name in ("article", "main"):
                 part = Part(name, part, marginal)
                 parts.append(part)
-            open_tags.append((name, hidden or name == "head", part))
+            inside = inside or name in ("article", "main")
+            single = inside and name in SINGLE if name in BLOCKS else single
+            open_tags.append((name, Around(hidden or name == "head", linked or name == "a", part, inside, single)))
     return [*pieces, Piece()], parts
 
 
@@ -142,11 +161,12 @@ def joined(pieces: list[Piece], out: set[Part]) -> Iterator[tuple[Block, Part |
     held: list[Piece] = []
     for piece in pieces:
         if piece.text:
-            if piece.part not in out:
+            if piece.around.part not in out:
                 held.append(piece)
         elif held:
             if whole := " ".join("".join(p.text for p in held).split()):
-                yield Block(whole, sum(len(" ".join(p.text.split())) for p in held if p.linked)), held[0].part
+                first = held[0].around
+                yield Block(whole, sum(len(" ".join(p.text.split())) for p in held if p.around.linked), first.inside, first.single), first.part
             held = []
 
 
@@ -203,7 +223,10 @@ def blocks_of(html: str) -> list[Block]:
 def main_text(html: str | None) -> str:
     """The text of the page's article, one line per block; empty if the page is null or has none."""
     blocks = blocks_of(html or "")
-    labels = [b.label() for b in blocks]
+    labels = []
+    for (label, _, single), run in groupby((b.label(), b.inside, b.single) for b in blocks):
+        n = len(list(run))
+        labels += [None if label is False and single and n < LIST else label] * n
     before, after, last = [], [], None
     for i, label in enumerate(labels):
         last = (i, label) if label is not None else last
@@ -214,7 +237,8 @@ def main_text(html: str | None) -> str:
         after.append(last)
     kept = []
     for i, (block, left, right) in enumerate(zip(blocks, before, reversed(after))):
-        near = sorted((abs(i - at), not good) for at, good in filter(None, (left, right)))
+        # Links around an article say nothing about what is in it.
+        near = sorted((abs(i - at), not good) for at, good in filter(None, (left, right)) if good or blocks[at].inside or not block.inside)
         if not near or not near[0][1]:  # at equal distance the text wins
             kept.append(block.text)
     return "\n".join(kept)

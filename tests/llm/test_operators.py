@@ -324,6 +324,14 @@ def test_main_text_keeps_what_layout_names_surround():
         assert main_text.main_text(page) == story
 
 
+def test_main_text_keeps_linked_headlines_of_an_article():
+    story = "This is the story of a river that ran through the town and of those who lived on it for many years."
+    menu = "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul>"
+    links = "".join(f"<p><a href=/{i}>Another story</a>" for i in range(5))
+    page = f"{menu}<article><h1><a href=/1>A river</a></h1><p>By Jo<p>{story}<p><a href=/2>The map of the river</a><p>{story}{links}</article>"
+    assert main_text.main_text(page) == f"A river\nBy Jo\n{story}\nThe map of the river\n{story}"
+
+
 def test_archives_round_trip(spark, scratch_dir):
     payloads = ["<p>one</p>", "", None, "<p>one</p>", "WARC/1.1\r\nWARC-Type: response\r\n\r\n", "é\r\n\r\n", "<p>one</p>"]
     pages = spark.createDataFrame([(i, f"https://www.Example.org/{i % 3}#x" if i != 5 else None, p) for i, p in enumerate(payloads)],
