@@ -20,27 +20,29 @@ def byte_letters() -> dict[str, int]:
 
 
 class TextEncoder:
-    """Encodes texts to the ids that the tokenizer file gives without special tokens.
+    """Encodes texts to the ids that the tokenizer file gives when nothing is put around them.
 
     The file must hold a byte-level BPE without a normalizer whose ids rise in
     the order of its merges; then the ids are merge ranks, which a rank-based
-    encoder needs nothing else for. Each of the ``control`` strings is a token
-    of its own, numbered from the end of the vocabulary.
+    encoder needs nothing else for. The file's added tokens keep their own ids
+    wherever a text holds them. Each of the ``control`` strings is a token of
+    its own too, numbered from the end of the vocabulary.
     """
 
     def __init__(self, tokenizer_file: str, control: Sequence[str] = ()):
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
         letters, cut = byte_letters(), spec["pre_tokenizer"] or {}
-        special = {t["content"] for t in spec["added_tokens"]}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(map(letters.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
         merged = [ranks[bytes(letters[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in spec["model"]["merges"]]
-        if spec["normalizer"] or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or merged != sorted(merged):
+        if spec["normalizer"] or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or merged != sorted(merged) or any(
+                t[k] for t in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE")
-        first_free = 1 + max([*spec["model"]["vocab"].values(), *[t["id"] for t in spec["added_tokens"]]])
-        numbered = {text: first_free + i for i, text in enumerate(control)}
+        first_free = 1 + max([*spec["model"]["vocab"].values(), *special.values()])
+        numbered = special | {text: first_free + i for i, text in enumerate(control)}
         core = tiktoken.Encoding("file", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=numbered)._core_bpe
-        self._encode = (lambda text: core.encode(text, set(numbered))) if control else core.encode_ordinary
+        self._encode = (lambda text: core.encode(text, set(numbered))) if numbered else core.encode_ordinary
         #: Bytes of text that each id stands for.
         self.lengths = np.zeros(first_free + len(control), dtype=np.int64)
         for token, i in [*ranks.items(), *[(text.encode(), i) for text, i in numbered.items()]]:

@@ -55,9 +55,8 @@ def tokenizer_file() -> str:
 
 def test_encoder_gives_the_ids_of_the_library(tokenizer_file, rows):
     plain = Tokenizer.from_file(tokenizer_file)
-    plain.encode_special_tokens = True
     encoder = TextEncoder(tokenizer_file)
-    for text in [t or "" for _, t, _ in rows] + ["  a  b", " the\n the", "x \n\n y ", " 's it's", "　b  "]:
+    for text in [t or "" for _, t, _ in rows] + ["  a  b", " the\n the", "x \n\n y ", " 's it's", "　b  ", "a<|endoftext|><|endoftext|>\n b  <|endoftext|>"]:
         assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
