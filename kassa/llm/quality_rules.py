@@ -65,32 +65,39 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3
                 min_precision: float = 0.95, min_support: float = 0.002) -> list[Rule]:
     """Rules that cover rejected rows of ``labelled``, which has ``rates`` and the boolean ``reject``.
 
-    All counting runs as Spark aggregations; the driver sees at most ``bins``
-    counts per rate. A rule enters the list if, on the rows kept for pruning,
+    All counting runs as Spark aggregations; the driver sees at most two
+    counts per rate for each of the ``bins``, and a few more. A rule enters the list if, on the rows kept for pruning,
     at least ``min_precision`` of what it covers is to be rejected and that is
     at least ``min_support`` of all rows.
     """
-    names = list(RATES)
-    marks = [i / bins for i in range(bins + 1)]
-    total, *quantiles = labelled.agg(F.count("*"), *[F.percentile(f"rates.{n}", marks) for n in names]).first()
-    if not total:
-        return []
-    # Half way between neighbouring quantiles, so that a rule keeps its distance from both sides.
-    thresholds = {n: [(a + b) / 2 for a, b in pairwise(sorted(set(q)))] for n, q in zip(names, quantiles) if q}
-    thresholds = {n: ts for n, ts in thresholds.items() if ts}
-    if not thresholds:
-        return []
+    total = labelled.count()
     grow, rules = ~F.col("prune"), []
-    for _ in range(max_rules):
-        uncovered = keep_expression(rules, F.col("rates"))
-        rule = _grow(labelled.where(uncovered & grow), thresholds, max_conditions)
-        rule = _prune(labelled.where(uncovered & F.col("prune")), rule, min_precision, min_support * total)
+    while len(rules) < max_rules:
+        uncovered = labelled.where(keep_expression(rules, F.col("rates")))
+        thresholds = _thresholds(uncovered, bins)
+        if not thresholds:
+            break
+        rule = _grow(uncovered.where(grow), thresholds, max_conditions)
+        rule = _prune(uncovered.where(F.col("prune")), rule, min_precision, min_support * total)
         if not rule:
             break
         rules.append(rule)
     return rules
 
 
+def _thresholds(rows: DataFrame, bins: int) -> dict[str, list[float]]:
+    """Per rate the middles between neighbouring quantiles, so that a rule keeps its distance from both sides.
+
+    Rejected and other rows have quantiles of their own: however rare the
+    rejected ones are, some thresholds lie among them and at their edge.
+    """
+    marks = [i / bins for i in range(bins + 1)]
+    quantiles = rows.agg(*[F.percentile(F.when(F.col("reject") == wanted, F.col(f"rates.{n}")), marks).alias(f"{n}_{wanted}")
+                           for n in RATES for wanted in (True, False)]).first()
+    values = {n: sorted({*(quantiles[f"{n}_True"] or ()), *(quantiles[f"{n}_False"] or ())}) for n in RATES}
+    return {n: [(a + b) / 2 for a, b in pairwise(v)] for n, v in values.items() if len(v) > 1}
+
+
 def _grow(rows: DataFrame, thresholds: dict[str, list[float]], max_conditions: int) -> Rule:
     """Add the condition with the largest information gain until only rejected rows are covered."""
     rule: Rule = ()

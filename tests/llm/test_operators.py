@@ -150,6 +150,17 @@ def test_rules_separate_junk_from_unseen_text(spark):
     assert quality_rules.learn_from_labels(labelled, labels.limit(0)) == []
 
 
+def test_rules_find_rare_junk_beside_an_extreme_row(spark):
+    # Made-up rates: 2% of the rows are full of symbols, one of them fifty times as much as the others.
+    rng = random.Random(10)
+    made = [(i % 50 == 0, i % 3 == 0, 50.0 if i == 0 else rng.uniform(0.5, 1) if i % 50 == 0 else rng.uniform(0, 0.02)) for i in range(6000)]
+    frame = spark.createDataFrame(made, "reject boolean, prune boolean, symbols double")
+    labelled = frame.select("reject", "prune", F.struct(*[
+        (F.col("symbols") if n == "symbols_per_word" else F.lit(1.0)).alias(n) for n in quality_rules.RATES]).alias("rates"))
+    kept = labelled.where(quality_rules.keep_expression(quality_rules.learn_rules(labelled), F.col("rates")))
+    assert (kept.where("reject").count(), kept.where("not reject").count()) == (0, 5880)
+
+
 def test_decontamination_matches_brute_force(spark, docs, none):
     items = spark.createDataFrame([(1, texts(1)[0]), (2, "Ran FAR, go!"), (3, None), (4, "..."), (5, "nothing of the kind here")], "item_id long, text string")
     word = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
