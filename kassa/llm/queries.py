@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import chat, context_trees, decontamination, language, main_text, packing, quality_rules, sharding, simhash, web_archive
+from kassa.llm import chat, context_trees, decontamination, jaccard, language, main_text, packing, quality_rules, sharding, simhash, web_archive
 from kassa.session import scratch_path
 
 SEQUENCE_TOKENS = 2048
@@ -86,6 +86,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, sf_dir, "documents"), shingle=3, max_distance=2)
 
 
+def similar_text_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document the size of its set of three-word shingles and the smallest id of its group of texts that share nine tenths of theirs."""
+    return jaccard.similar_groups(table(spark, sf_dir, "documents"), size=3, percent=90)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document its predicted language; a fifth of the documents is held out of learning."""
     docs = table(spark, sf_dir, "documents")
