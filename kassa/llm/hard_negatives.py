@@ -172,7 +172,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     checkpoint_root(vectors.sparkSession)
     blocked, blocks = in_blocks(integer_vectors(vectors, id_col, vector_col, label_col, scale))
     rows = blocked.checkpoint()
-    anchors = rows.where(is_anchor).select(F.col("id").alias("anchor_id"), "label", "v").dropDuplicates(["anchor_id"])
+    anchors = rows.where(is_anchor).select(*[F.col(c).alias(name) for c, name in (("id", "anchor_id"), ("label", "label"), ("v", "v"))]).dropDuplicates(["anchor_id"])
     if not blocks:
         return vectors.sparkSession.createDataFrame([], "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
     no_limit = F.lit(float("inf"))
