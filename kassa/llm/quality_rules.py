@@ -68,20 +68,24 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3
     All counting runs as Spark aggregations; the driver sees at most two
     counts per rate for each of the ``bins``, and a few more. A rule enters the list if, on the rows kept for pruning,
     at least ``min_precision`` of what it covers is to be rejected and that is
-    at least ``min_support`` of all rows.
+    at least ``min_support`` of all rows. After a rule that fails, the next one
+    starts from another condition, or from a stricter threshold.
     """
     total = labelled.count()
-    grow, rules = ~F.col("prune"), []
+    grow, rules, failed = ~F.col("prune"), [], []
     while len(rules) < max_rules:
         uncovered = labelled.where(keep_expression(rules, F.col("rates")))
         thresholds = _thresholds(uncovered, bins)
         if not thresholds:
             break
-        rule = _grow(uncovered.where(grow), thresholds, max_conditions)
-        rule = _prune(uncovered.where(F.col("prune")), rule, min_precision, min_support * total)
-        if not rule:
+        grown = _grow(uncovered.where(grow), thresholds, max_conditions, failed)
+        if not grown:
             break
-        rules.append(rule)
+        rule = _prune(uncovered.where(F.col("prune")), grown, min_precision, min_support * total)
+        if rule:
+            rules.append(rule)
+        else:
+            failed.append(grown[0])
     return rules
 
 
@@ -98,8 +102,17 @@ def _thresholds(rows: DataFrame, bins: int) -> dict[str, list[float]]:
     return {n: [(a + b) / 2 for a, b in pairwise(v)] for n, v in values.items() if len(v) > 1}
 
 
-def _grow(rows: DataFrame, thresholds: dict[str, list[float]], max_conditions: int) -> Rule:
-    """Add the condition with the largest information gain until only rejected rows are covered."""
+def _as_lax(condition: Condition, failed: Condition) -> bool:
+    """Whether the condition covers all that the failed one covers."""
+    return (condition.rate, condition.above) == (failed.rate, failed.above) and (
+        condition.threshold <= failed.threshold if failed.above else condition.threshold >= failed.threshold)
+
+
+def _grow(rows: DataFrame, thresholds: dict[str, list[float]], max_conditions: int, failed: list[Condition]) -> Rule:
+    """Add the condition with the largest information gain until only rejected rows are covered.
+
+    The first one is none that is as lax as a ``failed`` one.
+    """
     rule: Rule = ()
     bin_of = [F.struct(F.lit(n).alias("rate"), F.size(F.filter(F.array(*map(F.lit, ts)), lambda t: t < F.col(f"rates.{n}"))).alias("bin"))
               for n, ts in thresholds.items()]  # a value lies above as many thresholds as its bin says
@@ -118,6 +131,8 @@ def _grow(rows: DataFrame, thresholds: dict[str, list[float]], max_conditions: i
         for name, bins in sorted(table.items()):
             for i, threshold in enumerate(thresholds[name]):
                 for above in (True, False):
+                    if not rule and any(_as_lax(Condition(name, above, threshold), f) for f in failed):
+                        continue
                     b, g = (sum(c[k] for at, c in bins.items() if (at > i) == above) for k in (0, 1))
                     if b:
                         gain = b * (math.log2(b / (b + g)) - math.log2(bad / (bad + good)))
@@ -154,8 +169,8 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
     checkpoint_root(docs.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_id"), (F.col("quality") == 0).alias("reject"))
     share = min(1.0, sample / max(1, known.count()))
-    spot = F.pmod(F.xxhash64("_id"), F.lit(1_000_000))
-    chosen = known.where(spot < int(share * 1_000_000)).withColumn("prune", F.pmod(F.xxhash64(F.lit(1), "_id"), F.lit(3)) == 0)
+    spot = F.pmod(F.xxhash64("_id"), F.lit(1 << 53))
+    chosen = known.where(spot < int(share * (1 << 53))).withColumn("prune", F.pmod(F.xxhash64(F.lit(1), "_id"), F.lit(3)) == 0)
     texts = docs.select(F.col(f"`{id_col}`").alias("_doc"), F.col(f"`{text_col}`").cast("string").alias("_text"))
     labelled = (texts.join(chosen, F.col("_doc") == F.col("_id"))
                 .select("reject", "prune", text_statistics(F.col("_text")).alias("_counts"))

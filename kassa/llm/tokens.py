@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,6 +12,23 @@ import tiktoken
 #: How byte-level BPE cuts texts before merging, written with possessive runs, which never backtrack.
 PIECES = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+#: White space as the pattern above reads it.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: The branch before the last one does backtrack, and gives up after about a million characters. Runs from this length on are cut.
+LONG_RUN = 100_000
+BEFORE_LAST_SPACE = re.compile(f"(?<![{SPACE}])[{SPACE}]{{{LONG_RUN},}}+(?=[^{SPACE}])")
+
+
+def parts(text: str) -> list[str]:
+    """The text, cut before the last character of each long run of white space that a word follows.
+
+    The pattern cuts there too, so the parts encode to the ids of the whole.
+    """
+    if len(text) <= LONG_RUN:
+        return [text]
+    cuts = [0, *[m.end() - 1 for m in BEFORE_LAST_SPACE.finditer(text)], len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
 
 def byte_letters() -> dict[str, int]:
     """The byte behind each letter of a byte-level vocabulary: printable bytes stand for themselves, the rest follow from U+0100."""
@@ -50,7 +68,7 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the text as little-endian unsigned 32-bit integers."""
-        return np.array(self._encode(text), dtype="<u4")
+        return np.concatenate([np.array(self._encode(part), dtype="<u4") for part in parts(text)])
 
     def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids, and for each the characters where it begins and ends; tokens that share a character both hold it."""
