@@ -15,14 +15,15 @@ from kassa.session import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null, empty and letterless texts.
+    """Name each document's language in ``lang``; drop those whose language can't be told: null, empty and letterless texts.
 
-    If no document names its language, there is nothing to learn from, and every text with a letter stays.
+    If no document names its language, there is nothing to learn from, and every text with a letter stays as it is.
     """
     model = language.fit_languages(docs)
     if not model.families:
         return docs.where(language.with_letters(F.col("text")))
-    return docs.where(language.language_of(F.col("text"), model)["lang"] != language.UNDETERMINED)
+    named = docs.withColumn("_language", language.language_of(F.col("text"), model)["lang"])
+    return named.where(F.col("_language") != language.UNDETERMINED).withColumn("lang", F.col("_language")).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
