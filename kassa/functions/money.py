@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Decimal type amounts are summed in: 22 integer digits, 6 places, so sums of
 # two-place amounts are exact and the sum type (38, 6) cannot overflow in practice.
 AMOUNT_DECIMAL = "decimal(28,6)"
+#: How far sums of the larger amounts may differ, as a share of the total, by the order they were added in.
+PARTS_TOLERANCE = 1e-9
 
 
 def _column(amount: Column | str) -> Column:
@@ -43,8 +45,20 @@ def exact_sum(amount: Column | str) -> Column:
     return joined(F.sum(exact), F.sum(rest))
 
 
+def same_amount(a: Column | str, b: Column | str) -> Column:
+    """Whether two amounts are equal: as decimals where both fit, else as doubles; null if one is null."""
+    return F.coalesce(as_decimal(a) == as_decimal(b), _column(a).cast("double") == _column(b).cast("double"))
+
+
+def amount_difference(a: Column | str, b: Column | str) -> Column:
+    """``a`` minus ``b`` as a double, exact where both fit the decimal type."""
+    return F.coalesce((as_decimal(a) - as_decimal(b)).cast("double"), _column(a).cast("double") - _column(b).cast("double"))
+
+
 def line_total(price: Column | str, quantity: Column | str) -> Column:
-    """Price times quantity on the decimal values, rounded to cents, halves away from zero."""
-    p = F.col(price) if isinstance(price, str) else price
-    q = F.col(quantity) if isinstance(quantity, str) else quantity
-    return F.round(as_decimal(p) * q.cast("decimal(12,0)"), 2)
+    """Price times quantity as a double, rounded to cents on the decimal values, halves away from zero.
+
+    Prices beyond the decimal type have no cents left, so their product is the total.
+    """
+    p, q = _column(price), _column(quantity)
+    return F.coalesce(F.round(as_decimal(p) * q.cast("decimal(12,0)"), 2).cast("double"), p.cast("double") * q)

@@ -3,13 +3,14 @@ bulk-index lines and console lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa import schema as S
 from kassa.functions import timefmt
 from kassa.functions.jsondoc import transaction_json
-from kassa.functions.money import as_decimal, line_total
+from kassa.functions.money import line_total, same_amount
+from kassa.session import checkpoint_root
 
 
 def encode_documents(txns: DataFrame, millis_as_written: bool = False) -> DataFrame:
@@ -26,6 +27,28 @@ def publish_messages(txns: DataFrame) -> DataFrame:
         F.encode(transaction_json(S.PRODUCER_FIELD_ORDER), "UTF-8").alias("value"))
 
 
+def at_positions(messages: DataFrame, topic_partitions: int = 4, tasks: int | None = None) -> DataFrame:
+    """Give (key, value) messages the place a broker would: a partition by key, an offset without gaps, and the time of publishing.
+
+    The messages are dealt to tasks by a hash of key and value. Each task
+    numbers its own; where its numbers start follows from how many the tasks before it hold,
+    a table of one row per task and topic partition.
+    """
+    spark = messages.sparkSession
+    checkpoint_root(spark)
+    key = F.coalesce("key", F.lit("").cast("binary"))
+    dealt = (messages.repartition(tasks or int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("key", "value"))
+             .select("key", "value", F.pmod(F.hash(key), F.lit(topic_partitions)).alias("partition"), F.spark_partition_id().alias("_task"),
+                     F.monotonically_increasing_id().alias("_row"), F.current_timestamp().alias("timestamp")).checkpoint())
+    counts = dealt.groupBy("partition", "_task").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("partition", "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    number = F.row_number().over(Window.partitionBy("partition", "_task").orderBy("_row"))
+    placed = dealt.withColumn("_number", number).join(F.broadcast(starts), ["partition", "_task"])
+    return placed.select("key", "value", F.lit(S.TOPIC).alias("topic"), "partition", (F.col("_start") + F.col("_number") - 1).alias("offset"),
+                         "timestamp", F.lit(1).alias("timestamp_type"))
+
+
 def bulk_action(id_col: str = "transaction_id"):
     """The bulk API action line that indexes a document under its id."""
     return F.to_json(F.struct(F.struct(F.lit(S.INDEX_NAME).alias("_index"),
@@ -77,8 +100,8 @@ def line_totals(txns: DataFrame) -> DataFrame:
     expected = line_total("product_price", "product_quantity")
     return txns.select(
         "transaction_id", "product_price", "product_quantity", "total_amount",
-        expected.cast("double").alias("line_total"),
-        (as_decimal("total_amount") == expected).alias("matches"))
+        expected.alias("line_total"),
+        same_amount("total_amount", expected).alias("matches"))
 
 
 def upsert_index_documents(index_docs: DataFrame, latest: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa import schema as S
-from kassa.functions.money import as_decimal, line_total
+from kassa.functions.money import PARTS_TOLERANCE, amount_difference, amount_parts, joined, line_total, same_amount
 from kassa.functions.udfs import fold_spelling_udf
 from kassa.operators import totals
 
@@ -14,10 +14,9 @@ from kassa.operators import totals
 def total_amount_mismatches(decoded: DataFrame) -> DataFrame:
     """Decoded messages whose sent total differs from price times quantity to the cent."""
     expected = line_total("product_price", "product_quantity")
-    sent = as_decimal("total_amount")
-    return (decoded.filter(~sent.eqNullSafe(expected) | sent.isNull())
+    return (decoded.filter(~F.coalesce(same_amount("total_amount", expected), F.lit(False)))
             .select("partition", "offset", "transaction_id", "product_price", "product_quantity",
-                    "total_amount", F.round(sent - expected, 2).cast("double").alias("difference")))
+                    "total_amount", F.round(amount_difference("total_amount", expected), 2).alias("difference")))
 
 
 def repeated_transaction_ids(decoded: DataFrame) -> DataFrame:
@@ -86,37 +85,29 @@ def totals_consistency_check(decoded: DataFrame) -> DataFrame:
     """One row: the money held by the category, day and month totals against the messages.
 
     Each level is summed from the messages by the function that makes its
-    table, so a fault in one of them shows. Sums of the totals are exact decimals.
+    table, so a fault in one of them shows. The totals agree if their exact
+    sums do; amounts too large for those may differ by the rounding of doubles.
     """
-    cat, day, month = (make(decoded).withColumn("total_sales", as_decimal("total_sales"))
-                       for make in (totals.sales_per_category, totals.sales_per_day, totals.sales_per_month))
-    msg = decoded.agg(F.sum(as_decimal("total_amount")).alias("t"), F.lit(0).cast("bigint").alias("n"))
+    exact, rest = amount_parts("amount")
 
-    def summary(df: DataFrame, label: str) -> DataFrame:
-        return df.agg(F.sum("total_sales").alias("t"), F.count(F.lit(1)).alias("n")).select(
-            F.lit(label).alias("what"), "t", "n")
+    def summary(df: DataFrame, amount: str, label: str) -> DataFrame:
+        return (df.select(F.col(amount).alias("amount")).agg(F.sum(exact).alias("exact"), F.sum(rest).alias("rest"), F.count(F.lit(1)).alias("n"))
+                .select(F.lit(label).alias("what"), F.coalesce(joined(F.col("exact"), F.col("rest")), F.lit(0.0)).alias("t"), "rest", "n"))
 
-    parts = (msg.select(F.lit("message").alias("what"), "t", "n")
-             .unionByName(summary(cat, "category"))
-             .unionByName(summary(day, "day"))
-             .unionByName(summary(month, "month")))
+    levels = {"category": totals.sales_per_category, "day": totals.sales_per_day, "month": totals.sales_per_month}
+    parts = summary(decoded, "total_amount", "message")
+    for label, make in levels.items():
+        parts = parts.unionByName(summary(make(decoded), "total_sales", label))
 
     def pick(label: str, c: str):
         return F.max(F.when(F.col("what") == label, F.col(c)))
 
-    row = parts.agg(*[pick(w, "t").alias(f"{w}_t") for w in ("message", "category", "day", "month")],
-                    *[pick(w, "n").alias(f"{w}_n") for w in ("category", "day", "month")])
-    t = {w: F.coalesce(F.col(f"{w}_t"), F.lit(0).cast("decimal(38,6)"))
-         for w in ("message", "category", "day", "month")}
-    return row.select(
-        t["message"].cast("double").alias("message_total"),
-        t["category"].cast("double").alias("category_total"),
-        t["day"].cast("double").alias("day_total"),
-        t["month"].cast("double").alias("month_total"),
-        ((t["message"] == t["category"]) & (t["message"] == t["day"])
-         & (t["message"] == t["month"])).alias("consistent"),
-        F.col("category_n").alias("category_rows"), F.col("day_n").alias("day_rows"),
-        F.col("month_n").alias("month_rows"))
+    row = parts.agg(*[pick(w, "t").alias(f"{w}_total") for w in ("message", *levels)], *[pick(w, "n").alias(f"{w}_rows") for w in levels],
+                    F.max(F.abs("rest")).alias("rest"))
+    slack = F.when(F.col("rest").isNull(), F.lit(0.0)).otherwise(F.abs("message_total") * PARTS_TOLERANCE)
+    agree = [F.abs(F.col(f"{w}_total") - F.col("message_total")) <= slack for w in levels]
+    return row.select(*[f"{w}_total" for w in ("message", *levels)], (agree[0] & agree[1] & agree[2]).alias("consistent"),
+                      *[f"{w}_rows" for w in levels])
 
 
 def customer_id_variants(latest: DataFrame) -> DataFrame:

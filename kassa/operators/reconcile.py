@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from kassa import schema as S
 from kassa.functions import timefmt
-from kassa.functions.money import as_decimal
+from kassa.functions.jsondoc import transaction_json
+from kassa.functions.money import amount_difference, same_amount
 
 
 def reconcile_totals(stored: DataFrame, computed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,12 +24,11 @@ def reconcile_totals(stored: DataFrame, computed: DataFrame, keys: Sequence[str]
     s = stored.select(*keys, F.col("total_sales").alias("stored_total"), F.lit(True).alias("_s"))
     c = computed.select(*keys, F.col("total_sales").alias("computed_total"), F.lit(True).alias("_c"))
     j = s.join(c, keys, "full_outer")
-    cents_s = F.round(as_decimal("stored_total"), 2)
-    cents_c = F.round(as_decimal("computed_total"), 2)
+    same_cents = same_amount(F.round("stored_total", 2), F.round("computed_total", 2))
     status = (F.when(F.col("_s").isNull(), F.lit("missing_stored"))
               .when(F.col("_c").isNull(), F.lit("missing_computed"))
-              .when(F.col("stored_total").isNull() | (cents_s != cents_c), F.lit("different")))
-    diff = F.round(as_decimal("computed_total") - as_decimal("stored_total"), 6).cast("double")
+              .when(F.col("stored_total").isNull() | ~same_cents, F.lit("different")))
+    diff = F.round(amount_difference("computed_total", "stored_total"), 6)
     return (j.withColumn("status", status).filter(F.col("status").isNotNull())
             .select(*keys, "stored_total", "computed_total", diff.alias("difference"), "status"))
 
@@ -49,8 +49,8 @@ DOCUMENT_SCHEMA = T.StructType([
 ])
 
 
-def reconcile_index_with_table(stored: DataFrame, index_docs: DataFrame) -> DataFrame:
-    """Ids where the search index and the transactions table disagree.
+def compare_index(stored: DataFrame, index_docs: DataFrame) -> DataFrame:
+    """Every stored transaction and every document, joined on ``id``, with a ``status``: null where they agree.
 
     ``missing_document``: a stored id with no document; ``orphan_document``: a
     document with no stored row; ``stale_document``: the document's fields
@@ -58,7 +58,7 @@ def reconcile_index_with_table(stored: DataFrame, index_docs: DataFrame) -> Data
     zeros, or a plain fraction; a date agrees if either reading does to the millisecond; numbers compare as doubles and
     null equals null.
     """
-    docs = index_docs.select(F.col("id"), F.from_json("source", DOCUMENT_SCHEMA).alias("d"),
+    docs = index_docs.select("id", "index", "version", "seq_no", "source", F.from_json("source", DOCUMENT_SCHEMA).alias("d"),
                              F.lit(True).alias("_doc"))
     rows = stored.select(F.col("transaction_id").alias("id"), *S.TXN_COLUMNS, F.lit(True).alias("_row"))
     j = rows.join(docs, "id", "full_outer")
@@ -85,4 +85,36 @@ def reconcile_index_with_table(stored: DataFrame, index_docs: DataFrame) -> Data
     status = (F.when(F.col("_doc").isNull(), F.lit("missing_document"))
               .when(F.col("_row").isNull(), F.lit("orphan_document"))
               .when(~agree, F.lit("stale_document")))
-    return j.select("id", status.alias("status")).filter(F.col("status").isNotNull())
+    return j.withColumns({"status": status, "has_document": F.col("_doc").isNotNull()}).drop("d", "_doc", "_row")
+
+
+def reconcile_index_with_table(stored: DataFrame, index_docs: DataFrame) -> DataFrame:
+    """Ids where the search index and the transactions table disagree, with the ``status`` of :func:`compare_index`."""
+    return compare_index(stored, index_docs).select("id", "status").filter(F.col("status").isNotNull())
+
+
+def index_repairs(compared: DataFrame) -> DataFrame:
+    """The requests that bring the index in line with the table: ``id``, ``operation`` and ``source``.
+
+    Missing and stale documents are indexed anew and orphans deleted; where both agree, nothing is sent.
+    """
+    delete = F.col("status") == "orphan_document"
+    return compared.filter(F.col("status").isNotNull()).select(
+        "id", F.when(delete, "delete").otherwise("index").alias("operation"), F.when(~delete, transaction_json()).alias("source"))
+
+
+def repaired_index(compared: DataFrame, refused: DataFrame | None = None) -> DataFrame:
+    """The index once all repairs are applied, but for the ids in ``refused``, which stay as they were.
+
+    A document that is indexed gets its next version and sequence number; one that agrees keeps all its columns.
+    """
+    state = compared
+    if refused is not None:
+        state = (state.join(refused.select("id", F.lit(True).alias("_refused")).distinct(), "id", "left")
+                 .where("_refused is null or has_document").withColumn("status", F.when(F.col("_refused").isNull(), F.col("status"))))
+    written = F.coalesce(F.col("status").isin("missing_document", "stale_document"), F.lit(False))
+    return state.where(written | (F.col("has_document") & F.col("status").isNull())).select(
+        "id", F.when(written, F.lit(S.INDEX_NAME)).otherwise(F.col("index")).alias("index"),
+        F.when(written, F.greatest(F.coalesce("version", F.lit(0)), F.lit(0)) + 1).otherwise(F.col("version")).cast("bigint").alias("version"),
+        F.when(written, F.coalesce("seq_no", F.lit(-1)) + 1).otherwise(F.col("seq_no")).cast("bigint").alias("seq_no"),
+        F.when(written, transaction_json()).otherwise(F.col("source")).alias("source"))

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa import schema as S
-from kassa.operators import breakdowns, decode, documents, latest, quality, reconcile, running, totals
+from kassa.operators import breakdowns, customers, decode, documents, history, latest, quality, reconcile, running, totals
 from kassa.session import scratch_path, use_utc
-from kassa.sinks import files
+from kassa.sinks import files, transport
 from kassa.sources import tables
 
 
@@ -69,12 +69,19 @@ def encode_documents_as_written_job(spark, tables_dir):
 
 
 def publish_messages_job(spark, tables_dir):
+    """Publish the stored transactions to files that the stream source reads; returns what was written."""
     use_utc(spark)
-    return documents.publish_messages(tables.read_stored_txns(spark, tables_dir))
+    path = scratch_path(spark, "topic")
+    messages = documents.publish_messages(tables.read_stored_txns(spark, tables_dir))
+    transport.write_messages(documents.at_positions(messages), path)
+    return spark.read.parquet(path).select("key", "value")
 
 
 def console_lines_job(spark, tables_dir):
-    return documents.console_lines(decoded(spark, tables_dir))
+    """Print every decoded record to the console of the task that holds it; returns the lines."""
+    lines = written(spark, "lines", documents.console_lines(decoded(spark, tables_dir)))
+    files.print_partitions(lines)
+    return lines
 
 
 def line_totals_job(spark, tables_dir):
@@ -283,6 +290,37 @@ def reconcile_index_with_table_job(spark, tables_dir):
                                                 tables.read_index_docs(spark, tables_dir))
 
 
+def repair_search_index_job(spark, tables_dir, send=None):
+    """Bring the search index in line with the transactions table; returns the index afterwards.
+
+    The requests are written as files. ``send``, such as ``transport.http_bulk(url)``,
+    also delivers them; what the index refuses is written beside them and stays as it was.
+    """
+    use_utc(spark)
+    compared = reconcile.compare_index(tables.read_stored_txns(spark, tables_dir), tables.read_index_docs(spark, tables_dir))
+    requests = written(spark, "index_requests", reconcile.index_repairs(compared))
+    refused = None if send is None else written(spark, "refused_requests", transport.send_requests(requests, send))
+    return written(spark, "index", reconcile.repaired_index(compared, refused))
+
+
+# -- history and customers ---------------------------------------------------------------------
+
+def transaction_history_job(spark, tables_dir):
+    return history.transaction_history(decoded(spark, tables_dir))
+
+
+def month_sales_revisions_job(spark, tables_dir):
+    return history.month_sales_revisions(decoded(spark, tables_dir))
+
+
+def customer_cohort_retention_job(spark, tables_dir):
+    return customers.customer_cohort_retention(latest_decoded(spark, tables_dir))
+
+
+def also_bought_products_job(spark, tables_dir):
+    return customers.also_bought_products(latest_decoded(spark, tables_dir))
+
+
 # -- recovery ---------------------------------------------------------------------------------
 
 def rebuild_sink_tables_job(spark, tables_dir):

@@ -10,14 +10,17 @@ Working folders are fresh per run, under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa import schema as S
+from kassa.functions.money import line_total
+from kassa.operators import documents
 from kassa.session import scratch_path, use_utc
-from kassa.sinks import files
+from kassa.sinks import files, transport
 from kassa.sinks.store import path_exists as store_path_exists
 from kassa.sources import tables
-from kassa.streaming import fanout, pipeline, running, totals
+from kassa.streaming import archive, fanout, pipeline, running, totals
 from kassa.streaming.source import file_messages
 
 
@@ -40,10 +43,12 @@ class StreamRun:
         self.parts = files.stage_messages(messages, self.path("staged"), parts)
         return self.parts
 
-    def deliver(self, start: int = 0, stop: int | None = None) -> None:
-        for part in self.parts[start:stop]:
-            if store_path_exists(self.spark, part):
-                files.deliver(self.spark, part, self.landing)
+    def deliver(self, start: int = 0, stop: int | None = None) -> int:
+        """Publish the parts that hold messages; returns how many those are."""
+        filled = [part for part in self.parts[start:stop] if store_path_exists(self.spark, part)]
+        for part in filled:
+            files.deliver(self.spark, part, self.landing)
+        return len(filled)
 
     def source(self) -> DataFrame:
         return file_messages(self.spark, self.landing, max_files_per_trigger=1)
@@ -146,27 +151,99 @@ def stream_restart_totals_job(spark, tables_dir):
     return store.read()
 
 
-def sales_stream_job(spark, tables_dir, print_console: bool = True):
-    """The whole streaming job; returns the transactions table once the topic is drained.
+class StoppedBeforeCommit(Exception):
+    """Stops a stream whose batch is written but not yet recorded as done."""
 
-    The four stores start from the stored tables; see
-    :func:`kassa.streaming.pipeline.start_sales_job`.
+
+def replay_totals(run: StreamRun, store, grain: str, stop_at: int) -> list[int]:
+    """Drain a totals stream that is stopped between writing batch ``stop_at`` and recording it; returns the ids of all batches written."""
+    batches: list[int] = []
+
+    def stop_once(batch_id: int) -> None:
+        batches.append(batch_id)
+        if batches == [*range(stop_at + 1)]:
+            raise StoppedBeforeCommit(f"batch {batch_id}")
+
+    try:
+        _drain(totals.start_totals_stream(run.source(), store, grain, run.path("checkpoint"), after_write=stop_once))
+    except StreamingQueryException as stopped:
+        if StoppedBeforeCommit.__name__ not in str(stopped):
+            raise
+        _drain(totals.start_totals_stream(run.source(), store, grain, run.path("checkpoint"), after_write=stop_once))
+    return batches
+
+
+def stream_sales_per_category_replay_job(spark, tables_dir):
+    """Category totals of a stream that wrote one micro-batch twice, with a restart in between.
+
+    Each part of the topic is one micro-batch; the second one is replayed, or the only one.
     """
-    run = StreamRun(spark, "sales_stream_job")
-    stores = pipeline.SalesStores(
+    run = StreamRun(spark, "stream_category_replay")
+    run.stage(tables_dir, parts=3)
+    batches = run.deliver()
+    store = totals.totals_store(spark, run.path("store"), totals.CATEGORY)
+    store.create(tables.read_stored_category_totals(spark, tables_dir))
+    replay_totals(run, store, totals.CATEGORY, stop_at=min(1, batches - 1))
+    return store.read()
+
+
+def stream_topic_archive_job(spark, tables_dir):
+    """The raw topic archived by day of arrival; returns the archive."""
+    run = StreamRun(spark, "stream_topic_archive")
+    _drain(archive.start_archive_stream(_topic(spark, tables_dir), run.path("archive"), run.path("checkpoint")))
+    return archive.read_archive(spark, run.path("archive"))
+
+
+def publish_and_stream_sales_job(spark, tables_dir, print_console: bool = True):
+    """Publish every stored sale with a computed total, then stream the topic into empty stores; returns the transactions table."""
+    run = StreamRun(spark, "publish_and_stream_sales")
+    stream_published_sales(run, tables.read_stored_txns(spark, tables_dir), print_console)
+    return fanout.transactions_store(spark, _stores(run).transactions).read()
+
+
+def stream_published_sales(run: StreamRun, sales: DataFrame, print_console: bool = True) -> pipeline.SalesStores:
+    """Publish the sales to the run's topic and drain it into the run's stores, which start empty."""
+    spark = run.spark
+    priced = sales.withColumn("total_amount", line_total("product_price", "product_quantity"))
+    transport.write_messages(documents.at_positions(documents.publish_messages(priced)), run.landing)
+    empty = {name: spark.createDataFrame([], schema) for name, schema in (
+        ("transactions", S.TXN_SCHEMA), ("index", S.INDEX_SCHEMA), (totals.CATEGORY, S.CATEGORY_TOTALS_SCHEMA),
+        (totals.DAY, S.DAY_TOTALS_SCHEMA), (totals.MONTH, S.MONTH_TOTALS_SCHEMA))}
+    return _drain_sales(run, lambda: file_messages(spark, run.landing), empty, print_console)
+
+
+def _stores(run: StreamRun) -> pipeline.SalesStores:
+    return pipeline.SalesStores(
         transactions=run.path("transactions"), index=run.path("index"),
         category_totals=run.path("totals_category"), day_totals=run.path("totals_day"),
         month_totals=run.path("totals_month"), quarantine=run.path("quarantine"),
         console_lines=run.path("lines"))
-    initial = {
+
+
+def _drain_sales(run: StreamRun, messages, initial: dict[str, DataFrame], print_console: bool) -> pipeline.SalesStores:
+    """Run the whole job until the topic is drained; it goes on from its checkpoints if run again."""
+    stores = _stores(run)
+    for query in pipeline.start_sales_job(run.spark, messages, stores, initial, run.path("checkpoints"), available_now=True, print_console=print_console):
+        _drain(query)
+    return stores
+
+
+def sales_stream_job(spark, tables_dir, print_console: bool = True):
+    """The whole streaming job; returns the transactions table once the topic is drained.
+
+    The stores start from the stored tables; see
+    :func:`kassa.streaming.pipeline.start_sales_job`.
+    """
+    run = StreamRun(spark, "sales_stream_job")
+    stores = _drain_sales(run, lambda: _topic(spark, tables_dir), stored_tables(spark, tables_dir), print_console)
+    return fanout.transactions_store(spark, stores.transactions).read()
+
+
+def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {
         "transactions": tables.read_stored_txns(spark, tables_dir),
         "index": tables.read_index_docs(spark, tables_dir),
         totals.CATEGORY: tables.read_stored_category_totals(spark, tables_dir),
         totals.DAY: tables.read_stored_day_totals(spark, tables_dir),
         totals.MONTH: tables.read_stored_month_totals(spark, tables_dir),
     }
-    queries = pipeline.start_sales_job(spark, lambda: _topic(spark, tables_dir), stores, initial, run.path("checkpoints"),
-                                       available_now=True, print_console=print_console)
-    for q in queries:
-        _drain(q)
-    return fanout.transactions_store(spark, stores.transactions).read()

@@ -9,6 +9,8 @@ again. The checkpoint holds the source position and the running totals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,12 +89,15 @@ def totals_store(spark, path: str, grain: str, as_written: bool = False) -> Keye
 def start_totals_stream(messages: DataFrame, store: KeyedStore, grain: str, checkpoint: str,
                         as_written: bool = False, available_now: bool = True,
                         processing_time: str | None = None,
-                        partitions: int | None = None) -> StreamingQuery:
+                        partitions: int | None = None,
+                        after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the totals stream for one grain; rejected messages are left to the quarantine stream.
 
     Refuses to start when the store already holds streamed totals but the
     checkpoint is gone. ``partitions`` sets the state partitions of a new
     checkpoint (default: one per core); a restarted stream keeps its own.
+    ``after_write`` is called with the id of each batch once its totals are in the store,
+    before the checkpoint records the batch as done; what it raises stops the stream there.
     """
     store.bind_checkpoint(checkpoint)
     reading = decode.MILLIS_READING if as_written else decode.DECIMAL_READING
@@ -101,6 +106,8 @@ def start_totals_stream(messages: DataFrame, store: KeyedStore, grain: str, chec
 
     def upsert_changed(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch, batch_id)
+        if after_write is not None:
+            after_write(batch_id)
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(upsert_changed)
               .option("checkpointLocation", checkpoint)
