@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kassa import schema as S
 from kassa.functions.udfs import fold_spelling
-from kassa.operators import breakdowns, decode, documents, latest, quality, running, totals
+from kassa.operators import breakdowns, decode, documents, latest, quality, reconcile, running, totals
 from kassa.sources import tables
 from tests import brute, fixtures
 
@@ -268,3 +268,19 @@ def test_customer_id_variants_and_restatements_match_brute_force(spark, sf001):
     got = rows(jobs.restated_transactions_job(spark, sf001), "transaction_id", "versions", "first_total",
                "latest_total", "first_transaction_date", "latest_transaction_date", "day_changed")
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("price", [1e22, 1e30])
+def test_amounts_of_any_size_keep_every_check(spark, price):
+    payloads = [fixtures.payload(transactionId="big", productPrice=price, productQuantity=1, totalAmount=price),
+                fixtures.payload(transactionId="small", productPrice=5.0, productQuantity=1, totalAmount=5.0, transactionDate="2024-03-01 00:00:00.000000"),
+                fixtures.payload(transactionId="wrong", productPrice=price, productQuantity=2, totalAmount=price)]
+    decoded = decode.decode_transactions(fixtures.messages(spark, payloads))
+    assert [tuple(r) for r in quality.total_amount_mismatches(decoded).select("transaction_id", "difference").collect()] == [("wrong", -price)]
+    check = quality.totals_consistency_check(decoded).first()
+    assert check["consistent"] and check["message_total"] == check["month_total"] == pytest.approx(2 * price)
+    assert {r["transaction_id"]: (r["line_total"], r["matches"]) for r in documents.line_totals(decoded).collect()} == {
+        "big": (price, True), "small": (5.0, True), "wrong": (2 * price, False)}
+    stored = spark.createDataFrame([(2024, 1, price), (2024, 2, price)], S.MONTH_TOTALS_SCHEMA)
+    computed = spark.createDataFrame([(2024, 1, 2 * price), (2024, 2, price)], S.MONTH_TOTALS_SCHEMA)
+    assert [tuple(r) for r in reconcile.reconcile_totals(stored, computed, S.MONTH_KEY).collect()] == [(2024, 1, price, 2 * price, price, "different")]
