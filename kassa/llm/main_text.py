@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
@@ -51,7 +52,7 @@ header hr html li main menu nav ol option p pre section summary table tbody td t
 """.split())
 SINGLE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+"[^"]*"|=\s*+'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 SHORT, LONG = 70, 200
 #: So many linked headings or paragraphs in a row are a list of links.
@@ -66,15 +67,31 @@ class Block:
     inside: bool = False
     single: bool = False
 
-    def label(self) -> bool | None:
-        """True for text, false for a list of links, none if it can't be told."""
+    @cached_property
+    def common(self) -> tuple[int, int]:
+        """How many of its words are stop words, and how many words it has."""
         words = self.text.lower().split()
-        common = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+        return sum(w.strip(".,;:!?") in STOP_WORDS for w in words), len(words)
+
+    def label(self, listed: bool) -> bool | None:
+        """True for text, false for a list of links, none if it can't be told.
+
+        Where the page's language is none of the ``listed`` ones, length and links alone decide.
+        """
         if self.linked > 0.5 * len(self.text):
             return False
         if len(self.text) < SHORT or self.linked > 0.2 * len(self.text):
             return None
-        return True if common >= (0.1 if len(self.text) >= LONG else 0.2) else None
+        if not listed:
+            return True if 2 * len(self.text) >= LONG else None
+        common, words = self.common
+        return True if common >= (0.1 if len(self.text) >= LONG else 0.2) * words else None
+
+
+def in_listed_language(blocks: list[Block]) -> bool:
+    """Whether a tenth of the words outside of links are stop words; in every listed language far more are."""
+    counts = [b.common for b in blocks if 2 * b.linked <= len(b.text)]
+    return 10 * sum(common for common, _ in counts) >= sum(words for _, words in counts)
 
 
 @dataclass(eq=False)
@@ -117,6 +134,17 @@ def pieces_of(html: str) -> tuple[list[Piece], list[Part]]:
     parts: list[Part] = []
     at = 0
     open_tags: list[tuple[str, Around]] = []
+    open_names: Counter[str] = Counter()
+
+    def close() -> str:
+        name = open_tags.pop()[0]
+        open_names[name] -= 1
+        return name
+
+    def enter(name: str, around: Around) -> None:
+        open_tags.append((name, around))
+        open_names[name] += 1
+
     while at < len(html):
         tag = TAG.search(html, at)
         text = unescape(html[at:tag.start() if tag else len(html)])
@@ -132,18 +160,19 @@ def pieces_of(html: str) -> tuple[list[Piece], list[Part]]:
         if not name or name in VOID:
             continue
         if tag[1]:
-            if any(n == name for n, _ in open_tags):
-                while open_tags.pop()[0] != name:
+            if open_names[name]:
+                while close() != name:
                     pass
         elif name in HIDDEN and name != "head":
             end = re.compile(f"</{re.escape(name)}", re.I).search(html, at)
             at = end.start() if end else len(html)
-            open_tags.append((name, around._replace(hidden=True)))
+            enter(name, around._replace(hidden=True))
         elif not tag[0].endswith("/>"):
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
-                open_tags.pop()
+                close()
             if name == "body":
-                open_tags = []
+                open_tags.clear()
+                open_names.clear()
             hidden, linked, part, inside, single = open_tags[-1][1] if open_tags else Around()
             marginal = name in MARGINS or (name == "header" and not inside) or (
                 name not in ("html", "body", "main") and marks_margin(tag[3] or ""))
@@ -152,7 +181,7 @@ def pieces_of(html: str) -> tuple[list[Piece], list[Part]]:
                 parts.append(part)
             inside = inside or name in ("article", "main")
             single = inside and name in SINGLE if name in BLOCKS else single
-            open_tags.append((name, Around(hidden or name == "head", linked or name == "a", part, inside, single)))
+            enter(name, Around(hidden or name == "head", linked or name == "a", part, inside, single))
     return [*pieces, Piece()], parts
 
 
@@ -205,7 +234,8 @@ def left_out(pieces: list[Piece], parts: list[Part]) -> set[Part]:
                 p = p.above
     # Only where no article lies elsewhere can a marginal part hold most of the text.
     if unsure := [p for p in parts if p.marginal and p not in saved and around[p] == len(articles)]:
-        running = sums((part, len(block.text)) for block, part in blocks if block.label())
+        listed = in_listed_language([block for block, _ in blocks])
+        running = sums((part, len(block.text)) for block, part in blocks if block.label(listed))
         saved.update(p for p in unsure if 2 * running[p] > running[None])
     out: set[Part] = set()
     for p in parts:
@@ -223,8 +253,8 @@ def blocks_of(html: str) -> list[Block]:
 def main_text(html: str | None) -> str:
     """The text of the page's article, one line per block; empty if the page is null or has none."""
     blocks = blocks_of(html or "")
-    labels = []
-    for (label, _, single), run in groupby((b.label(), b.inside, b.single) for b in blocks):
+    labels, listed = [], in_listed_language(blocks)
+    for (label, _, single), run in groupby((b.label(listed), b.inside, b.single) for b in blocks):
         n = len(list(run))
         labels += [None if label is False and single and n < LIST else label] * n
     before, after, last = [], [], None
