@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -366,3 +367,41 @@ def test_losers_tree_merges_any_runs():
         runs = [sorted(rng.randrange(50) for _ in range(rng.randrange(12))) for _ in range(k)]
         assert list(web_archive.merge_runs(runs)) == sorted(x for r in runs for x in r)
         assert Counter(web_archive.merge_runs(runs)) == Counter(x for r in runs for x in r)
+
+
+@pytest.mark.parametrize("run", [" " * 3_000_000, "\n" * 3_000_000, " \n\t\u3000" * 750_000])
+def test_encoder_takes_very_long_white_space(tokenizer_file, run):
+    encoder, plain = TextEncoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    for text in (f"a{run}word x", f"{run}\x1cword{run}"):
+        assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_rules_are_found_behind_a_tempting_imprecise_one(spark):
+    """Made up: long words go with most junk but also with good texts; only symbols tell junk apart."""
+    rows = [(bad, i % 3 == 0, (9.0 if bad or i % 5 == 0 else 4.0, 0.5 if bad and i % 2 else 0.0, 0.0, 0.0, 0.0, 100.0))
+            for i in range(3000) for bad in [i % 20 < 2]]
+    schema = "reject boolean, prune boolean, rates struct<" + ",".join(f"{n}:double" for n in quality_rules.RATES) + ">"
+    labelled = spark.createDataFrame(rows, schema).checkpoint()
+    rules = quality_rules.learn_rules(labelled)
+    caught = labelled.where(~quality_rules.keep_expression(rules, F.col("rates")))
+    assert caught.where("reject").count() == 150 and caught.where("not reject").isEmpty()
+
+
+def test_articles_in_unlisted_languages_stay():
+    """The texts are made up; no language of theirs has listed stop words."""
+    links = "<ul>" + "".join(f'<li><a href="/{i}">Strona numer {i} w naszym serwisie</a></li>' for i in range(30)) + "</ul>"
+    polish = "Wczoraj wieczorem mieszkańcy miasteczka zebrali się przy moście, żeby zobaczyć, jak rzeka powoli opada po trzech dniach deszczu."
+    japanese = "昨日の夕方、町の人々は橋のそばに集まり、川の水がゆっくりと引いていく様子を静かに見守っていた。" * 3
+    for text in (polish, japanese):
+        page = f"<html><body>{links}<div>{text}</div><div>{text}</div>{links}</body></html>"
+        assert main_text.main_text(page) == f"{text}\n{text}"
+
+
+def test_a_quote_in_an_unquoted_value_hides_nothing():
+    assert main_text.main_text("<p title=it's>The first of them.</p><p>That's the second.</p><p title='a>b'>Third.</p>") == "The first of them.\nThat's the second.\nThird."
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.perf_counter()
+    main_text.main_text("<b>x" * 20_000 + "</i>" * 20_000)
+    assert time.perf_counter() - start < 5
