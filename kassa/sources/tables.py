@@ -25,8 +25,10 @@ def read_messages(spark: SparkSession, tables_dir: str, partitions: int | None =
     """The retained topic: key, value, topic, partition, offset, timestamp, timestamp_type.
 
     ``partitions`` deals the messages out anew before they are decoded, for a
-    small topic in fewer files than there are cores; by default the scan's own splits stay.
+    small topic in fewer files than there are cores; by default it is the session
+    setting ``kassa.message.partitions``, and without that the scan's own splits stay.
     """
+    partitions = partitions or int(spark.conf.get("kassa.message.partitions", "0"))
     messages = read_table(spark, tables_dir, MESSAGES)
     return messages.repartition(partitions) if partitions else messages
 

@@ -2,8 +2,8 @@
 
 Within a micro-batch the totals are those of the batch operator, which cuts
 the messages into ranges of arrival order, so a hot category is spread over
-tasks. Every batch also leaves its sums per category, which later batches
-start from. Both are written under the batch's id: a replay overwrites them.
+tasks. Every batch also leaves the sums per category so far, which the next one
+starts from. Both are written under the batch's id: a replay overwrites them.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from kassa.sinks.files import read_batches
 
 
 def write_running_batch(messages: DataFrame, batch_id: int, output: str) -> None:
-    """Write the running totals of one micro-batch, on top of the sums of all batches with smaller ids."""
+    """Write the running totals of one micro-batch, on top of the sums that the batch before it left."""
     decoded = decode.decode_transactions(messages, decode.SET_ASIDE)
     rows = decoded.select(*S.ARRIVAL_ORDER, F.col("product_name").alias("category"), *running.amount_columns("total_amount"))
     ranged = running.arrival_ranges(rows, S.ARRIVAL_ORDER)
-    sums = f"{output}/sums"
-    running.key_sums(ranged, ["category"]).write.mode("overwrite").parquet(f"{sums}/batch={batch_id}")
-    earlier = messages.sparkSession.read.parquet(sums).where(F.col("batch") < batch_id)
-    totals = running.add_running_totals(ranged, {"running_total": ["category"]}, S.ARRIVAL_ORDER, running.key_sums(earlier, ["category"]))
+    sums, spark = f"{output}/sums/batch=", messages.sparkSession
+    before = (spark.read.parquet(f"{sums}{batch_id - 1}") if batch_id else
+              spark.createDataFrame([], "category string, _exact decimal(38,6), _rest double"))
+    running.key_sums(ranged.select("category", *running.PARTS).unionByName(before), ["category"]).write.mode("overwrite").parquet(f"{sums}{batch_id}")
+    totals = running.add_running_totals(ranged, {"running_total": ["category"]}, S.ARRIVAL_ORDER, before)
     (totals.select("partition", "offset", "category", "running_total")
      .write.mode("overwrite").parquet(f"{output}/totals/batch={batch_id}"))
 
