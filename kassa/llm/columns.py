@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: Parts that the rows of a frequent key are dealt to; one for each bit of a long.
+KEY_PARTS = 64
 
 
 def ascii_lower(text: Column) -> Column:
@@ -30,3 +32,17 @@ def split_words(text: Column, separators: str) -> Column:
 def text_of(df: DataFrame, text_col: str) -> Column:
     """The text column as a string, null read as the empty text."""
     return F.coalesce(df[text_col].cast("string"), F.lit(""))
+
+
+def beside_group(rows: DataFrame, key: str, spread_by: str, **values: Column) -> DataFrame:
+    """The rows with aggregates over all rows of the same ``key``; rows without a key are left out.
+
+    The aggregates are combined before they are shuffled, and come back once
+    for each part of ``spread_by`` that the key has. So the rows of a
+    frequent key meet them in many tasks instead of one.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(KEY_PARTS)).cast("int"))
+    groups = dealt.groupBy(key).agg(*[v.alias(name) for name, v in values.items()],
+                                    F.bit_or(F.expr("shiftleft(1L, _part)")).alias("_parts"))
+    present = F.filter(F.array(*map(F.lit, range(KEY_PARTS))), lambda part: F.getbit("_parts", part) == 1)
+    return dealt.join(groups.select(key, *values, F.explode(present).alias("_part")), [key, "_part"]).drop("_part")

@@ -15,8 +15,8 @@ from kassa.llm.columns import ascii_lower, let, split_words, text_of
 
 #: Words are runs of digits, ASCII letters and characters beyond ASCII.
 SEPARATORS = "[\x00-\x2f\x3a-\x60\x7b-\x7f]"
-#: Benchmark windows that a broadcast table may hold; beyond it Spark shuffles both sides.
-MAX_BROADCAST_WINDOWS = 1_000_000
+#: Bytes of benchmark windows and their items that are broadcast; beyond it Spark shuffles both sides.
+MAX_BROADCAST_BYTES = 64 << 20
 #: Binary digits of the largest bit table: 16 million bits, 2 MB.
 MAX_BITS = 24
 #: Words of a window that the bit table goes by; the join compares all of them.
@@ -28,7 +28,7 @@ def words_of(text: Column) -> Column:
 
 
 def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
-    """The distinct windows of the items: ``length``, ``window`` (its words, space-joined) and ``item_id``.
+    """The distinct windows of the items: ``length``, ``window`` (its words, space-joined) and ``items``, the sorted ids that have it.
 
     An item of fewer than ``size`` words is one window; one without words has none.
     """
@@ -37,7 +37,7 @@ def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
     return words.select(
         F.least(F.size("w"), F.lit(size)).alias("length"),
         F.explode(F.transform(starts, lambda i: F.array_join(F.slice("w", i, size), " "))).alias("window"),
-        "item_id").distinct()
+        "item_id").groupBy("length", "window").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
 
 
 def window_at(words: Column, start: Column, size: int) -> Column:
@@ -99,7 +99,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10,
     gives no rows; an empty benchmark gives no hits.
     """
     windows = benchmark_windows(items, size).persist()
-    counts = {r["length"]: r["count"] for r in windows.groupBy("length").count().collect()}
+    size_of = F.octet_length("window") + F.octet_length(F.array_join(F.col("items").cast("array<string>"), ","))
+    sizes = windows.groupBy("length").agg(F.count("*").alias("n"), F.sum(size_of.cast("long")).alias("bytes")).collect()
+    counts = {r["length"]: r["n"] for r in sizes}
     tables = {n: hash_set(windows, n, count) for n, count in sorted(counts.items())}
     none = F.array().cast("array<struct<start:bigint,length:bigint,window:string>>")
     looked_up = let(words_of(text_of(docs, text_col)), lambda w: F.struct(
@@ -109,15 +111,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 10,
               .select("_id", "_text.n_words", F.explode_outer("_text.found").alias("_span"))
               # Documents without a candidate get keys of their own, as no window contains "#".
               .select("_id", "n_words", "_span", F.coalesce("_span.window", F.concat(F.lit("#"), F.col("_id").cast("string"))).alias("_key")))
-    table = windows.select(F.col("window").alias("_window"), "item_id")
-    hits = places.join(F.broadcast(table) if sum(counts.values()) <= MAX_BROADCAST_WINDOWS else table,
+    table = windows.select(F.col("window").alias("_window"), "items")
+    hits = places.join(F.broadcast(table) if sum(r["bytes"] for r in sizes) <= MAX_BROADCAST_BYTES else table,
                        F.col("_key") == F.col("_window"), "left")
     is_hit = F.col("_window").isNotNull()
     span = F.struct("_span.start", "_span.length")
     grouped = hits.groupBy("_id").agg(
         F.max("n_words").alias("n_words"),
         F.sort_array(F.collect_set(F.when(is_hit, span))).alias("spans"),
-        F.sort_array(F.collect_set(F.when(is_hit, F.col("item_id")))).alias("item_ids"))
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
     return grouped.select(F.col("_id").alias(id_col), "n_words", "spans",
                           let(F.col("spans"), covered_words).alias("n_hit"), "item_ids")
 

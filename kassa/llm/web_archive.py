@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm.columns import let
+from kassa.llm.columns import beside_group, let
 
 BREAK = "\r\n"
 HTTP = f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK}Content-Length: "
@@ -48,8 +48,7 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 0) -> st
     payload = F.coalesce(F.col("payload").cast("string"), F.lit(""))
     known = pages.select("page_id", "captured", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"),
                          payload_digest(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
-    firsts = known.groupBy(F.col("digest").alias("first_digest")).agg(F.min("page_id").alias("first_id"))
-    found = known.join(firsts, F.col("digest") == F.col("first_digest"))
+    found = beside_group(known, "digest", "page_id", first_id=F.min("page_id"))
     revisit = (F.col("page_id") > F.col("first_id")) & (F.col("bytes") >= smallest_revisit)
     http = F.concat(F.lit(HTTP), F.col("bytes").cast("string"), F.lit(2 * BREAK))
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from kassa.llm import (chat, components, context_trees, decontamination, language, main_text, packing, quality_rules, sharding,
+from kassa.llm import (chat, columns, components, context_trees, decontamination, language, main_text, packing, quality_rules, sharding,
                        simhash, web_archive)
 from kassa.llm.text_statistics import text_statistics
 from kassa.llm.tokens import TextEncoder
@@ -405,3 +405,26 @@ def test_unclosed_tags_take_linear_time():
     start = time.perf_counter()
     main_text.main_text("<b>x" * 20_000 + "</i>" * 20_000)
     assert time.perf_counter() - start < 5
+
+
+def test_a_frequent_key_meets_its_group_in_many_tasks(spark):
+    rows = spark.range(6000).select(F.when(F.col("id") < 5000, F.lit(1)).otherwise(F.col("id")).alias("key"), "id")
+    rows = rows.union(spark.createDataFrame([(None, 1), (7, None)], "key long, id long"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = columns.beside_group(rows, "key", "id", least=F.min("id")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted((r["key"], r["id"] or 0, r["least"] or 0) for r in found) == sorted([(1, i, 0) for i in range(5000)] + [(i, i, i) for i in range(5000, 6000)] + [(7, 0, 0)])
+    assert max(Counter(r["task"] for r in found if r["key"] == 1).values()) < 2000
+
+
+def test_items_that_share_a_passage_give_one_row_per_place(spark):
+    passage = "one two three four five six seven eight nine ten"
+    items = spark.createDataFrame([(i, passage) for i in range(300)] + [(None, "alone here")], "item_id long, text string")
+    assert sorted(len(r["items"]) for r in decontamination.benchmark_windows(items, 10).collect()) == [0, 300]
+    docs = spark.createDataFrame([(1, f"so {passage} on"), (2, "all alone here"), (3, "clean")], "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_hit"], r["item_ids"]) for r in decontamination.find_contamination(docs, items).collect()}
+    assert got == {1: (10, list(range(300))), 2: (2, []), 3: (0, [])}
