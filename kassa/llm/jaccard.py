@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from kassa.llm.columns import text_of
 from kassa.llm.components import connected_components
-from kassa.session import checkpoint_root
+from kassa.session import checkpoint_root, scratch_path
 
 #: Counters that estimate how common a shingle is. More of them order shingles better; the result is the same.
 COUNTERS = 1 << 18
@@ -163,13 +163,20 @@ def is_similar(size: int, percent: int) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The distinct pairs ``a``-``b`` of nodes whose sets are similar enough."""
+    """The distinct pairs ``a``-``b`` of nodes whose sets are similar enough.
+
+    Sets of too different sizes or parities can't be. What is left is written as a table, so that Spark knows its
+    size: while it is small, it goes to the texts; beyond that, the texts are shuffled.
+    """
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*[F.col(c).alias(name if c == "node" else f"{c}_{name}") for c in rows.columns])
 
     sizes = sets.select("node", F.col("n_shingles").alias("n"), "parity")
-    close = (pairs.distinct().join(side(sizes, "a"), "a").join(side(sizes, "b"), "b")
-             .where(may_be_similar(pairs, percent)).select("a", "b").distinct().checkpoint())
+    of_like_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    path = scratch_path(pairs.sparkSession, "pairs")
+    (pairs.distinct().join(side(sizes, "a"), "a").join(side(sizes, "b"), "b").where(of_like_size)
+     .where(may_be_similar(pairs, percent)).select("a", "b").write.parquet(path))
+    close = pairs.sparkSession.read.schema(pairs.select("a", "b").schema).parquet(path)
     needed = close.select(F.inline(F.array(F.struct(F.col("a").alias("node")), F.struct(F.col("b").alias("node"))))).distinct()
     wanted = texts.join(needed, texts["_id"] == needed["node"]).select("node", "text").checkpoint()
     return (close.join(side(wanted, "a"), "a").join(side(wanted, "b"), "b")
