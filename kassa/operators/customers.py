@@ -1,10 +1,16 @@
-"""What customers do over time and together: retention by first month, and products bought by the same customers."""
+"""What customers do over time and together: retention by first month, products bought by the same customers, and scores of their value."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassa.functions.money import exact_sum
+from kassa.operators.running import add_running_totals, amount_columns, arrival_ranges
+from kassa.session import checkpoint_root
+
 
 def customer_cohort_retention(latest: DataFrame) -> DataFrame:
     """Per month of first purchase and later month: how many of those customers bought in it, and their share.
@@ -44,3 +50,37 @@ def also_bought_products(latest: DataFrame, top: int = 10, block: int = 500) ->
     customers = bought.groupBy("product_id").agg(F.count("*").alias("customers"))
     return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(customers, "product_id")
             .select("product_id", "rank", "other_product_id", "shared_customers", (F.col("shared_customers") / F.col("customers")).alias("share")))
+
+
+def customer_value_scores(latest: DataFrame) -> DataFrame:
+    """Per customer how recently, how often and for how much they bought, each with a score from 1 to 5.
+
+    A score tells which fifth of all customers the customer is ahead of; equal
+    values get equal scores. Customers are ranked by the distinct values of a measure,
+    summed over ranges of values, so no task sorts all customers.
+    """
+    checkpoint_root(latest.sparkSession)
+    customers = (latest.where("customer_id is not null").groupBy("customer_id")
+                 .agg(F.max(F.to_date("transaction_date")).alias("last_day"), F.count("*").alias("transactions"),
+                      exact_sum("total_amount").alias("total_sales")).checkpoint())
+    everyone = customers.agg(F.max("last_day").alias("last_day"), F.count("*").alias("n")).first()
+    scored = customers
+    for measure, score in (("last_day", "recency_score"), ("transactions", "frequency_score"), ("total_sales", "amount_score")):
+        values = arrival_ranges(customers.groupBy(measure).agg(F.count("*").alias("n")).select("*", *amount_columns("n")), [measure])
+        worse = add_running_totals(values, {"up_to": []}, [measure]).select(measure, (F.col("up_to") - F.col("n")).alias("worse"))
+        scored = scored.join(worse.select(measure, (1 + F.floor(5 * F.col("worse") / everyone.n)).cast("int").alias(score)), measure)
+    return scored.select("customer_id", F.datediff(F.lit(everyone.last_day).cast("date"), "last_day").alias("recency_days"), "transactions", "total_sales",
+                         "recency_score", "frequency_score", "amount_score")
+
+
+def inactive_customers(txns: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """The ids of customers whose last dated transaction is before ``cutoff``."""
+    return (txns.where("customer_id is not null").groupBy("customer_id").agg(F.max("transaction_date").alias("_last"))
+            .where(F.col("_last") < F.lit(cutoff).cast("timestamp_ntz")).select("customer_id"))
+
+
+def forget_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows with ``customer_id`` null where it is one of ``customers``; ``is_forgotten`` tells where."""
+    gone = customers.select("customer_id", F.lit(True).alias("is_forgotten"))
+    return (rows.join(gone, "customer_id", "left").withColumn("is_forgotten", F.col("is_forgotten").isNotNull())
+            .withColumn("customer_id", F.when(~F.col("is_forgotten"), F.col("customer_id"))))

@@ -22,12 +22,15 @@ written as SQL text so that building the plan costs a few calls, not thousands.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa import schema as S
 from kassa.functions import timefmt
 from kassa.functions.timefmt import sql_string
+from kassa.functions.udfs import repair_message_udf
 
 REASON = "reject_reason"
 LITERAL_NULL = "is_literal_null"
@@ -68,14 +71,14 @@ def _number(f: str) -> str:
 
 
 def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING,
-                   with_key: bool = False, with_text: bool = True) -> DataFrame:
+                   with_key: bool = False, with_text: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Every message with its decoded fields, a reject reason and a literal-null flag.
 
     The result keeps the message columns ``partition``, ``offset`` and
     ``timestamp`` (and ``key`` with ``with_key``), adds ``value_text`` (with
     ``with_text``, needed for the quarantine), the eleven transaction columns
     (null on rejected messages), ``reject_reason`` (null when accepted) and
-    ``is_literal_null``. Nothing is filtered; :func:`accepted` and
+    ``is_literal_null``. ``keep`` names further message columns to keep. Nothing is filtered; :func:`accepted` and
     :func:`rejected` split the rows. Leaving out what is not needed keeps the
     key out of the scan and the raw text out of the decoded rows.
     """
@@ -85,7 +88,7 @@ def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING,
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = S.PAYLOAD_FIELDS
     base = messages.selectExpr(
-        *(["key"] if with_key else []), "partition", "offset", "timestamp",
+        *keep, *(["key"] if with_key else []), "partition", "offset", "timestamp",
         f"CAST(value AS STRING) AS {VALUE_TEXT}",
         "value IS NULL AS _value_null",
         "CASE WHEN value IS NULL THEN TRUE ELSE is_valid_utf8(CAST(value AS STRING)) END AS _utf8")
@@ -130,7 +133,7 @@ def parse_messages(messages: DataFrame, date_reading: str = DECIMAL_READING,
     ok = f"({REASON} IS NULL AND NOT {LITERAL_NULL})"
     out = {c: f"CASE WHEN {ok} THEN `_d_{S.FIELD_OF[c]}` END" for c in S.TXN_COLUMNS}
     out["transaction_date"] = f"CASE WHEN {ok} THEN _ts END"
-    passed = ((["key"] if with_key else []) + ["partition", "offset", "timestamp"]
+    passed = ([*keep] + (["key"] if with_key else []) + ["partition", "offset", "timestamp"]
               + ([VALUE_TEXT] if with_text else []))
     members = ([(c, f"`{c}`") for c in passed] + list(out.items())
                + [(REASON, REASON), (LITERAL_NULL, LITERAL_NULL)])
@@ -193,3 +196,15 @@ def decode_with_key(messages: DataFrame, on_reject: str = FAIL,
 def decode_rejects(messages: DataFrame) -> DataFrame:
     """The quarantine: one row per rejected message with its raw text and a reason."""
     return rejected(parse_messages(messages))
+
+
+def repaired_messages(parsed: DataFrame) -> DataFrame:
+    """The rejected rows of :func:`parse_messages` as messages to decode again, at their own places.
+
+    ``parsed`` needs the key and the text. What :func:`kassa.functions.udfs.repair_message`
+    can't repair, and text that is not UTF-8, has a null value and is rejected again.
+    """
+    key = F.when(F.expr("is_valid_utf8(CAST(key AS STRING))"), F.col("key").cast("string"))
+    text = F.when(F.col(REASON) != "invalid_utf8", F.col(VALUE_TEXT))
+    return parsed.filter(F.col(REASON).isNotNull()).select(
+        "key", repair_message_udf(S.PAYLOAD_FIELDS)(text, key).cast("binary").alias("value"), *S.MESSAGE_POSITION, "timestamp")

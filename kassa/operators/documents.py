@@ -122,3 +122,9 @@ def upsert_index_documents(index_docs: DataFrame, latest: DataFrame) -> DataFram
         F.when(written, F.coalesce(F.col("seq_no"), F.lit(-1)) + 1)
          .otherwise(F.col("seq_no")).cast("bigint").alias("seq_no"),
         F.when(written, F.col("new_source")).otherwise(F.col("source")).alias("source"))
+
+
+def without_document(index_docs: DataFrame, latest: DataFrame) -> DataFrame:
+    """The latest transactions whose document is missing from the index or holds something else."""
+    docs = index_docs.select(F.col("id").alias("transaction_id"), F.col("source").alias("_source"))
+    return latest.withColumn("_source", transaction_json()).join(docs, ["transaction_id", "_source"], "left_anti").drop("_source")

@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassa import schema as S
 from kassa.functions.money import PARTS_TOLERANCE, amount_difference, amount_parts, joined, line_total, same_amount
 from kassa.functions.udfs import fold_spelling_udf
-from kassa.operators import totals
+from kassa.operators import decode, history, totals
+from kassa.operators.running import CHUNK, arrival_ranges
+from kassa.session import checkpoint_root
+
+
+def _wrong_total() -> Column:
+    return ~F.coalesce(same_amount("total_amount", line_total("product_price", "product_quantity")), F.lit(False))
+
+
+def _wrong_key() -> Column:
+    return ~F.col("key").cast("string").eqNullSafe(F.col("transaction_id"))
+
+
+def _lateness() -> Column:
+    """Seconds from the transaction, read as UTC, to the arrival of its message."""
+    sent = F.unix_micros(F.col("transaction_date").cast("timestamp"))
+    return (F.unix_micros("timestamp") - sent) / F.lit(1_000_000.0)
 
 
 def total_amount_mismatches(decoded: DataFrame) -> DataFrame:
     """Decoded messages whose sent total differs from price times quantity to the cent."""
     expected = line_total("product_price", "product_quantity")
-    return (decoded.filter(~F.coalesce(same_amount("total_amount", expected), F.lit(False)))
+    return (decoded.filter(_wrong_total())
             .select("partition", "offset", "transaction_id", "product_price", "product_quantity",
                     "total_amount", F.round(amount_difference("total_amount", expected), 2).alias("difference")))
 
@@ -46,9 +62,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def key_id_mismatches(decoded_with_key: DataFrame) -> DataFrame:
     """Decoded messages whose key is null or is not the payload's transaction id as exact text."""
-    key_text = F.col("key").cast("string")
-    return (decoded_with_key.filter(~key_text.eqNullSafe(F.col("transaction_id")))
-            .select("partition", "offset", key_text.alias("key_text"), "transaction_id"))
+    return (decoded_with_key.filter(_wrong_key())
+            .select("partition", "offset", F.col("key").cast("string").alias("key_text"), "transaction_id"))
 
 
 def late_arrivals_per_day(decoded: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
@@ -57,9 +72,7 @@ def late_arrivals_per_day(decoded: DataFrame, late_after_seconds: int = 86_400)
     Lateness is the message timestamp minus the transaction time read as UTC,
     in seconds; it can be negative.
     """
-    sent = F.unix_micros(F.col("transaction_date").cast("timestamp"))
-    lateness = (F.unix_micros("timestamp") - sent) / F.lit(1_000_000.0)
-    return (decoded.withColumn("lateness", lateness)
+    return (decoded.withColumn("lateness", _lateness())
             .groupBy(F.to_date("transaction_date").alias("transaction_date"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count(F.when(F.col("lateness") > late_after_seconds, 1)).alias("late_messages"),
@@ -153,3 +166,47 @@ def restated_transactions(decoded: DataFrame) -> DataFrame:
                     F.col("last.transaction_date").alias("latest_transaction_date"),
                     (F.to_date("first.transaction_date") != F.to_date("last.transaction_date"))
                     .alias("day_changed")))
+
+
+def missing_offsets(messages: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Per message that follows a gap in its topic partition: its ``timestamp`` and how many offsets were ``skipped``.
+
+    The messages are cut into ranges of offsets, so a large topic partition
+    spans several tasks; only the last offset of a range matters to the next one.
+    """
+    log = ["topic", "partition"]
+    ranged = arrival_ranges(messages.select(*log, "offset", "timestamp"), [*log, "offset"], ranges)
+    ends = (ranged.groupBy(CHUNK, *log).agg(F.max("offset").alias("_end"))
+            .withColumn("_before", F.lag("_end").over(Window.partitionBy(*log).orderBy(CHUNK))).drop("_end"))
+    previous = F.lag("offset").over(Window.partitionBy(CHUNK, *log).orderBy("offset"))
+    skipped = F.col("offset") - F.coalesce("_previous", "_before") - 1
+    return (ranged.withColumn("_previous", previous).join(F.broadcast(ends), [CHUNK, *log])
+            .select("timestamp", skipped.alias("skipped")).where("skipped > 0"))
+
+
+def topic_quality_per_day(messages: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
+    """Per day of arrival: all messages, and those rejected, redelivered, restated, late, with a wrong total or key, or missing.
+
+    Each message is decoded once. A redelivery has the key and value of an
+    earlier message; a restatement changes a transaction that was known.
+    """
+    checkpoint_root(messages.sparkSession)
+    parsed = decode.parse_messages(messages, with_key=True, with_text=False).checkpoint()
+    day = F.to_date("timestamp").alias("arrival_date")
+    good = F.col(decode.REASON).isNull() & ~F.col(decode.LITERAL_NULL)
+    faults = {"rejected": F.col(decode.REASON).isNotNull(), "late": good & (_lateness() > late_after_seconds),
+              "wrong_totals": good & _wrong_total(), "wrong_keys": good & _wrong_key()}
+    counts = parsed.groupBy(day).agg(F.count("*").alias("messages"), *[F.count_if(fault).alias(name) for name, fault in faults.items()])
+
+    # The first of equal messages arrived on the earliest of their days.
+    first = (messages.groupBy("key", "value").agg(F.min(F.to_date("timestamp")).alias("arrival_date"))
+             .groupBy("arrival_date").agg(F.count("*").alias("different")))
+    versions = history.transaction_history(decode.accepted(parsed, decode.SET_ASIDE).select(*decode.DECODED_COLUMNS))
+    restated = (versions.where("version > 1").groupBy(F.to_date("valid_from").alias("arrival_date")).agg(F.count("*").alias("restated")))
+    gaps = missing_offsets(messages).groupBy(day).agg(F.sum("skipped").alias("missing_offsets"))
+    for more in (first, restated, gaps):
+        counts = counts.join(more, "arrival_date", "left")
+    return counts.select(
+        "arrival_date", "messages", "rejected", (F.col("messages") - F.coalesce("different", F.lit(0))).alias("redelivered"),
+        F.coalesce("restated", F.lit(0)).alias("restated"), "late", "wrong_totals", "wrong_keys",
+        F.coalesce("missing_offsets", F.lit(0)).alias("missing_offsets"))

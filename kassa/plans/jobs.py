@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa import schema as S
-from kassa.operators import breakdowns, customers, decode, documents, history, latest, quality, reconcile, running, totals
+from kassa.operators import breakdowns, customers, decode, documents, history, latest, quality, reconcile, running, totals, trends
 from kassa.session import scratch_path, use_utc
 from kassa.sinks import files, transport
 from kassa.sources import tables
@@ -321,6 +321,22 @@ def also_bought_products_job(spark, tables_dir):
     return customers.also_bought_products(latest_decoded(spark, tables_dir))
 
 
+def customer_value_scores_job(spark, tables_dir):
+    return customers.customer_value_scores(latest_decoded(spark, tables_dir))
+
+
+def category_sales_trends_job(spark, tables_dir):
+    return trends.category_sales_trends(totals.sales_per_category(latest_decoded(spark, tables_dir)))
+
+
+def product_demand_forecast_job(spark, tables_dir):
+    return trends.product_demand_forecast(decoded(spark, tables_dir))
+
+
+def topic_quality_per_day_job(spark, tables_dir):
+    return quality.topic_quality_per_day(_messages(spark, tables_dir))
+
+
 # -- recovery ---------------------------------------------------------------------------------
 
 def rebuild_sink_tables_job(spark, tables_dir):
@@ -334,6 +350,24 @@ def rebuild_sink_tables_job(spark, tables_dir):
     return rebuild.store_summary(spark, paths)
 
 
+def replay_quarantined_messages_job(spark, tables_dir):
+    """Win back rejected messages whose meaning is clear, in every store; returns the transactions table."""
+    from kassa.plans import replay
+    stores = {"transactions": tables.read_stored_txns(spark, tables_dir), "index": tables.read_index_docs(spark, tables_dir),
+              "category": tables.read_stored_category_totals(spark, tables_dir), "day": tables.read_stored_day_totals(spark, tables_dir),
+              "month": tables.read_stored_month_totals(spark, tables_dir)}
+    paths = replay.replay_quarantine(spark, _messages(spark, tables_dir), stores, scratch_path(spark, "replay"))
+    return spark.read.parquet(paths["transactions"])
+
+
+def erase_inactive_customers_job(spark, tables_dir):
+    """Erase customers who stopped buying from table, index and topic; returns the transactions table."""
+    from kassa.plans import erasure
+    paths = erasure.erase_inactive_customers(spark, _messages(spark, tables_dir), tables.read_stored_txns(spark, tables_dir),
+                                             tables.read_index_docs(spark, tables_dir), scratch_path(spark, "erasure"))
+    return spark.read.parquet(paths["transactions"])
+
+
 def customer_id_variants_job(spark, tables_dir):
     return quality.customer_id_variants(latest_decoded(spark, tables_dir))
 

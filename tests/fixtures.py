@@ -38,8 +38,9 @@ def messages(spark, payloads, partitions=None, start=dt.datetime(2024, 3, 1)):
         key = None
         if p is not None:
             try:
-                key = json.loads(p).get("transactionId")
-            except ValueError:
+                value = json.loads(p)
+                key = value.get("transactionId") if isinstance(value, dict) else None
+            except (ValueError, RecursionError):
                 key = None
         rows.append((None if key is None else str(key).encode(),
                      None if p is None else p.encode(), S.TOPIC, part, i,
