@@ -76,7 +76,7 @@ def customer_value_scores(latest: DataFrame) -> DataFrame:
 def inactive_customers(txns: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """The ids of customers whose last dated transaction is before ``cutoff``."""
     return (txns.where("customer_id is not null").groupBy("customer_id").agg(F.max("transaction_date").alias("_last"))
-            .where(F.col("_last") < F.lit(cutoff).cast("timestamp_ntz")).select("customer_id"))
+            .where(F.col("_last") < F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")).select("customer_id"))
 
 
 def forget_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
