@@ -9,8 +9,9 @@ Spark expression.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,9 @@ RATES = {
     "n_words": lambda s: s["n_words"].cast("double"),
 }
 
+#: Labelled rows that one task counts while rules are learned.
+ROWS_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -78,14 +82,16 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3
         thresholds = _thresholds(uncovered, bins)
         if not thresholds:
             break
-        grown = _grow(uncovered.where(grow), thresholds, max_conditions, failed)
-        if not grown:
-            break
-        rule = _prune(uncovered.where(F.col("prune")), grown, min_precision, min_support * total)
-        if rule:
-            rules.append(rule)
-        else:
-            failed.append(grown[0])
+        counts = _bin_counts(uncovered.where(grow), thresholds)
+        rule: Rule = ()
+        while not rule:
+            grown = _grow(counts, thresholds, max_conditions, failed)
+            if not grown:
+                return rules
+            rule = _prune(uncovered.where(F.col("prune")), grown, min_precision, min_support * total)
+            if not rule:
+                failed.append(grown[0])
+        rules.append(rule)
     return rules
 
 
@@ -108,21 +114,32 @@ def _as_lax(condition: Condition, failed: Condition) -> bool:
         condition.threshold <= failed.threshold if failed.above else condition.threshold >= failed.threshold)
 
 
-def _grow(rows: DataFrame, thresholds: dict[str, list[float]], max_conditions: int, failed: list[Condition]) -> Rule:
+def _bin_counts(rows: DataFrame, thresholds: dict[str, list[float]]) -> Callable[[Rule], dict[str, dict[int, tuple[int, int]]]]:
+    """A function that gives, for what a rule covers, the rejected and the other rows per rate and bin; it counts each rule once."""
+    bin_of = [F.struct(F.lit(n).alias("rate"), F.size(F.filter(F.array(*map(F.lit, ts)), lambda t: t < F.col(f"rates.{n}"))).alias("bin"))
+              for n, ts in thresholds.items()]  # a value lies above as many thresholds as its bin says
+
+    @cache
+    def counts(rule: Rule) -> dict[str, dict[int, tuple[int, int]]]:
+        covered = rows.where(covers(rule, F.col("rates"))) if rule else rows
+        table: dict[str, dict[int, tuple[int, int]]] = {}
+        for r in (covered.select("reject", F.inline(F.array(*bin_of)))
+                  .groupBy("rate", "bin").agg(F.count_if("reject").alias("bad"), F.count_if(~F.col("reject")).alias("good")).collect()):
+            table.setdefault(r["rate"], {})[r["bin"]] = (r["bad"], r["good"])
+        return table
+
+    return counts
+
+
+def _grow(counts: Callable[[Rule], dict[str, dict[int, tuple[int, int]]]], thresholds: dict[str, list[float]],
+          max_conditions: int, failed: list[Condition]) -> Rule:
     """Add the condition with the largest information gain until only rejected rows are covered.
 
     The first one is none that is as lax as a ``failed`` one.
     """
     rule: Rule = ()
-    bin_of = [F.struct(F.lit(n).alias("rate"), F.size(F.filter(F.array(*map(F.lit, ts)), lambda t: t < F.col(f"rates.{n}"))).alias("bin"))
-              for n, ts in thresholds.items()]  # a value lies above as many thresholds as its bin says
     while len(rule) < max_conditions:
-        covered = rows.where(covers(rule, F.col("rates"))) if rule else rows
-        counts = (covered.select("reject", F.inline(F.array(*bin_of)))
-                  .groupBy("rate", "bin").agg(F.count_if("reject").alias("bad"), F.count_if(~F.col("reject")).alias("good")).collect())
-        table: dict[str, dict[int, tuple[int, int]]] = {}
-        for r in counts:
-            table.setdefault(r["rate"], {})[r["bin"]] = (r["bad"], r["good"])
+        table = counts(rule)
         any_rate = next(iter(table.values()), {})
         bad, good = (sum(c[i] for c in any_rate.values()) for i in (0, 1))
         if not bad or not good:
@@ -172,10 +189,12 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
     spot = F.pmod(F.xxhash64("_id"), F.lit(1 << 53))
     chosen = known.where(spot < int(share * (1 << 53))).withColumn("prune", F.pmod(F.xxhash64(F.lit(1), "_id"), F.lit(3)) == 0)
     texts = docs.select(F.col(f"`{id_col}`").alias("_doc"), F.col(f"`{text_col}`").cast("string").alias("_text"))
-    labelled = (texts.join(chosen, F.col("_doc") == F.col("_id"))
+    measured = (texts.join(chosen, F.col("_doc") == F.col("_id"))
                 .select("reject", "prune", text_statistics(F.col("_text")).alias("_counts"))
                 .select("reject", "prune", rates_of(F.col("_counts")).alias("rates")).checkpoint())
-    return learn_rules(labelled)
+    # Learning counts these rows dozens of times, and each time every partition writes shuffle files, however few its rows.
+    tasks = max(1, math.ceil(measured.count() / ROWS_PER_TASK))
+    return learn_rules(measured.coalesce(tasks).checkpoint())
 
 
 def judge_quality(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:

@@ -151,6 +151,14 @@ def test_rules_separate_junk_from_unseen_text(spark):
     assert quality_rules.learn_from_labels(labelled, labels.limit(0)) == []
 
 
+def test_rules_are_learned_on_as_many_partitions_as_the_labelled_rows_fill(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality_rules, "learn_rules", lambda labelled: seen.append((labelled.rdd.getNumPartitions(), labelled.count())))
+    scattered = spark.range(0, 6000, 1, 100).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    quality_rules.learn_from_labels(scattered, scattered.select("doc_id", F.lit(1).alias("quality")))
+    assert seen == [(2, 6000)]
+
+
 def test_rules_find_rare_junk_beside_an_extreme_row(spark):
     # Made-up rates: 2% of the rows are full of symbols, one of them fifty times as much as the others.
     rng = random.Random(10)
