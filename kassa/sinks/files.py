@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassa import schema as S
 
+#: Messages of a staged topic that one task sorts and writes.
+MESSAGES_PER_FILE = 100_000
+
 
 def write_quarantine(rejects: DataFrame, folder: str, batch_id: int | None = None) -> None:
     """Write rejected messages (partition, offset, value_text, reason) to the quarantine folder.
@@ -43,25 +48,31 @@ def print_partitions(lines: DataFrame, column: str = "line") -> None:
     lines.select(column).foreachPartition(show)
 
 
-def stage_messages(messages: DataFrame, folder: str, parts: int) -> list[str]:
+def files_per_part(messages: DataFrame, parts: int) -> int:
+    """How many files each of ``parts`` equal parts needs so that no task holds more than about ``MESSAGES_PER_FILE``."""
+    return max(1, math.ceil(messages.count() / parts / MESSAGES_PER_FILE))
+
+
+def stage_messages(messages: DataFrame, folder: str, parts: int, files: int = 1) -> list[str]:
     """Cut messages into ``parts`` contiguous ranges of arrival order, one folder each.
 
-    One range shuffle and one write: every range is one task, so each part
-    folder holds one file. Returns the folders in arrival order;
-    :func:`deliver` publishes them one by one to a landing folder a file
-    stream source reads.
+    One range shuffle and one write, with ``files`` tasks and as many files for
+    each part. Returns the folders in arrival order; :func:`deliver` publishes
+    them one by one to a landing folder a file stream source reads.
     """
     ranged = (messages.select(*S.MESSAGE_SCHEMA.fieldNames())
-              .repartitionByRange(parts, *S.ARRIVAL_ORDER)
-              .withColumn("_part", F.spark_partition_id()))
+              .repartitionByRange(parts * files, *S.ARRIVAL_ORDER)
+              .withColumn("_part", F.floor(F.spark_partition_id() / files).cast("int")))
     ranged.write.mode("overwrite").partitionBy("_part").parquet(folder)
     return [f"{folder.rstrip('/')}/_part={i}" for i in range(parts)]
 
 
-def deliver(spark, part: str, landing: str) -> None:
-    """Publish one staged part to the landing folder as one new file, as a producer appends to a topic.
+def deliver(spark, part: str, landing: str, files: int = 1) -> None:
+    """Publish one staged part to the landing folder as ``files`` new files, as a producer appends to a topic.
 
-    One file per part keeps a part in one micro-batch of a one-file-per-trigger
-    source; parts are bounded in size by :func:`stage_messages`' caller.
+    The same number of files for every part keeps a part in one micro-batch
+    of a source that takes that many files per trigger.
     """
-    spark.read.parquet(part).coalesce(1).write.mode("append").parquet(landing)
+    messages = spark.read.parquet(part)
+    dealt = messages.coalesce(1) if files == 1 else messages.repartition(files, *S.ARRIVAL_ORDER)
+    dealt.write.mode("append").parquet(landing)

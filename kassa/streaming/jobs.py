@@ -33,6 +33,7 @@ class StreamRun:
         self.root = scratch_path(spark, name)
         self.landing = self.path("landing")
         self.parts: list[str] = []
+        self.files_per_part = 1
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -40,18 +41,20 @@ class StreamRun:
     def stage(self, tables_dir: str, parts: int) -> list[str]:
         """Cut the topic into ``parts`` ranges of arrival order that ``deliver`` hands to ``source``."""
         messages = tables.read_table(self.spark, tables_dir, tables.MESSAGES)
-        self.parts = files.stage_messages(messages, self.path("staged"), parts)
+        self.files_per_part = files.files_per_part(messages, parts)
+        self.parts = files.stage_messages(messages, self.path("staged"), parts, self.files_per_part)
         return self.parts
 
     def deliver(self, start: int = 0, stop: int | None = None) -> int:
         """Publish the parts that hold messages; returns how many those are."""
         filled = [part for part in self.parts[start:stop] if store_path_exists(self.spark, part)]
         for part in filled:
-            files.deliver(self.spark, part, self.landing)
+            files.deliver(self.spark, part, self.landing, self.files_per_part)
         return len(filled)
 
     def source(self) -> DataFrame:
-        return file_messages(self.spark, self.landing, max_files_per_trigger=1)
+        """The delivered messages as a stream that takes one part per micro-batch."""
+        return file_messages(self.spark, self.landing, max_files_per_trigger=self.files_per_part)
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:

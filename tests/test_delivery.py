@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kassa import schema as S
 from kassa.operators import documents, reconcile
 from kassa.plans import jobs
-from kassa.sinks import transport
+from kassa.sinks import files, transport
 from kassa.sources import tables
 from kassa.streaming import fanout, totals
 from kassa.streaming import jobs as stream_jobs
@@ -82,6 +82,19 @@ def test_a_batch_written_twice_counts_once(spark, sf0001):
     same(store.read(), jobs.upsert_category_totals_job(spark, sf0001))
 
 
+def test_large_parts_of_a_topic_lie_in_many_files_and_still_make_one_batch_each(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(files, "MESSAGES_PER_FILE", 50)
+    run = stream_jobs.StreamRun(spark, "test_large_parts")
+    run.stage(sf0001, parts=3)
+    most = spark.read.parquet(run.path("staged")).groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert most <= 100 and run.files_per_part > 1
+    assert run.deliver() == 3
+    store = totals.totals_store(spark, run.path("store"), totals.CATEGORY)
+    store.create(tables.read_stored_category_totals(spark, sf0001))
+    assert stream_jobs.replay_totals(run, store, totals.CATEGORY, stop_at=1) == [0, 1, 1, 2]
+    same(store.read(), jobs.upsert_category_totals_job(spark, sf0001))
+
+
 def test_archive_holds_every_message_and_reads_one_day_alone(spark, odd_dir):
     archived = stream_jobs.stream_topic_archive_job(spark, odd_dir)
     messages = tables.read_messages(spark, odd_dir)
