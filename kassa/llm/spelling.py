@@ -10,19 +10,17 @@ cut of the other.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kassa.llm.columns import ascii_lower
+from kassa.llm.columns import ascii_lower, split_words
 from kassa.session import checkpoint_root
 
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
+LETTER_RANGES = "A-Za-zÀ-ÿ"
+LETTERS = re.compile(f"[{LETTER_RANGES}]+")
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -30,15 +28,9 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Words are runs of A-Z, a-z and U+00C0 to U+00FF, with A-Z in lower case. A null text has none.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter[str] = Counter()
-            for text in batch.column(0):
-                found.update(LETTERS.findall(text.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
-
-    texts = docs.select(docs[text_col].cast("string")).where(docs[text_col].isNotNull())
-    return texts.mapInArrow(count, "word string, n long").groupBy(ascii_lower(F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
+    words = docs.select(F.explode(split_words(docs[text_col].cast("string"), f"[^{LETTER_RANGES}]")).alias("word"))
+    # Spellings with and without capitals come together after they are counted, so letters change once per spelling, not per occurrence.
+    return words.groupBy("word").agg(F.count("*").alias("n")).groupBy(ascii_lower(F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
 
 
 def trie_nodes(word: str) -> tuple[np.ndarray, np.ndarray]:

@@ -118,3 +118,11 @@ def test_spelling_variants_are_those_of_all_edits(spark):
     got = spelling.spelling_variants(docs).select("word", "form", "root", "n", "n_near", "form_n").collect()
     assert {tuple(r) for r in got} == {(w, f, root(w), n, k, fn) for w, (f, n, k, fn) in forms.items()} and len(got) == len(forms)
     assert spelling.spelling_variants(docs.limit(0)).isEmpty()
+
+
+def test_words_are_counted_without_copies_of_the_texts_in_python(spark, capsys):
+    docs = spark.createDataFrame([("Été été, ÀB àb aB",), (None,), ("12",)], "text string")
+    counts = spelling.word_counts(docs)
+    counts.explain()
+    assert not any(step in capsys.readouterr().out for step in ("InArrow", "InPandas", "EvalPython"))
+    assert {tuple(r) for r in counts.collect()} == {("Été", 1), ("été", 1), ("Àb", 1), ("àb", 1), ("ab", 1)}
